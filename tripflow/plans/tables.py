@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans.catalog import SESSION_CATALOG, qualified, validate_name
 from tripflow.session import run_id
 
+# View property that names the version table the view reads.
+_VERSION_KEY = "tripflow.version"
+
 _lock = threading.Lock()
 _written: dict[str, list[str]] = {}
 
@@ -32,20 +35,30 @@ def materialize(
     schema: str,
     catalog: str = SESSION_CATALOG,
     version: str | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``catalog.schema.name``, replacing earlier contents.
 
     ``version`` names the version table; a streaming sink passes its batch id so
     that a retried batch rewrites the same version instead of adding another.
-    Returns the stored table read back by name.
+    With ``partition_by`` the version table is partitioned by that column and
+    the view leaves it out, so later loads can add partitions (see
+    ``append_partition``).  Returns the stored table read back by name.
     """
     spark = df.sparkSession
     validate_name(name, "table")
     version = validate_name(version or run_id(), "version")
     target = qualified(catalog, schema, f"{name}__v{version}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(target)
     view = qualified(catalog, schema, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {target}")
+    columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{target}') "
+        f"AS SELECT {columns} FROM {target}"
+    )
     _forget_old_versions(spark, view, target)
     return spark.read.table(view)
 
@@ -62,6 +75,38 @@ def _forget_old_versions(spark: SparkSession, view: str, current: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {old}")
 
 
+def current_version(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> str:
+    """The version table the view ``name`` reads from."""
+    row = spark.sql(f"SHOW TBLPROPERTIES {qualified(catalog, schema, name)} ('{_VERSION_KEY}')").first()
+    if row is None or "does not have property" in row.value:
+        raise ValueError(f"{catalog}.{schema}.{name} is not a stored table")
+    return row.value
+
+
+def append_partition(df: DataFrame, name: str, schema: str, partition_by: str, value: str,
+                     catalog: str = SESSION_CATALOG) -> DataFrame:
+    """Add ``df`` to the current version of a partitioned stored table as one partition.
+
+    The partition is written with a static ``INSERT OVERWRITE``: Spark's commit
+    protocol makes it appear whole or not at all, and a rerun with the same
+    ``value`` replaces it instead of adding the rows twice.
+    """
+    spark = df.sparkSession
+    target = current_version(spark, name, schema, catalog)
+    validate_name(value, "partition value")
+    temp = f"_append_{run_id()}"
+    df.createOrReplaceTempView(temp)
+    try:
+        columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition_by}` = '{value}') "
+            f"SELECT {columns} FROM {temp}"
+        )
+    finally:
+        spark.catalog.dropTempView(temp)
+    return spark.read.table(qualified(catalog, schema, name))
+
+
 def stored(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> DataFrame:
     """Read a stored table by its qualified name."""
     return spark.read.table(qualified(catalog, schema, name))

@@ -26,3 +26,12 @@ def work_root(spark: SparkSession) -> str:
 def run_id() -> str:
     """A short id that is unique per call, used to name one run's outputs."""
     return uuid.uuid4().hex[:12]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set under the work root only when it names none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return current

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.convert import amount, utc_timestamp, zip_code
+from tripflow.sources.tables import spread
 
 # Columns of a trip export, in the order the ingest returns them.
 EXPORT_COLUMNS = (
@@ -96,7 +97,7 @@ def json_elements(body: Column) -> Column:
 
 def json_records(files: DataFrame) -> DataFrame:
     """One row per object of each well-formed JSON export: ``source_path, record``."""
-    return files.select(
+    return spread(files).select(
         F.col("path").alias("source_path"), F.explode(json_elements(F.col("body"))).alias("record")
     )
 
@@ -171,7 +172,7 @@ def _field(header: Column, row: Column, name: str) -> Column:
 
 def csv_rows(files: DataFrame) -> DataFrame:
     """One row per data record of each well-formed CSV export, fields as text."""
-    tables = files.select(F.col("path").alias("source_path"), csv_table(F.col("body")).alias("t"))
+    tables = spread(files).select(F.col("path").alias("source_path"), csv_table(F.col("body")).alias("t"))
     good = tables.where(_csv_well_formed(F.col("t")))
     exploded = good.select("source_path", F.col("t.header").alias("header"), F.explode("t.rows").alias("row"))
     return exploded.select(
@@ -201,20 +202,35 @@ def read_csv_exports(files: DataFrame) -> DataFrame:
     return csv_rows(files.where(file_format(F.col("path")) == "csv"))
 
 
+def _column_type(variant_type: str) -> str:
+    """Spark type for a top-level key from its merged variant type.
+
+    Keys whose values disagree (``VARIANT``) or are always null (``VOID``) are
+    read as text, like Spark's JSON reader does; nested objects become structs.
+    """
+    if variant_type in ("VARIANT", "VOID"):
+        return "string"
+    return variant_type.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+
+
 def read_json_exports(files: DataFrame) -> DataFrame:
     """Rows of every accepted '.json' export with types inferred from the values.
 
-    Spark's JSON schema inference runs over the records (a distributed pass
-    whose result is only the schema); keys missing from a record are null.
+    Each record is parsed as a VARIANT and the type of every top-level key is
+    merged across all records with ``schema_of_variant_agg``, a distributed
+    aggregate whose result is one short type per key.  Keys a record lacks
+    are null.  Columns follow ``source_path`` in key order.
     """
-    records = json_records(files.where(file_format(F.col("path")) == "json"))
-    spark = files.sparkSession
-    texts = records.select(F.col("record").alias("value"))
-    schema = spark.read.json(texts.rdd.map(lambda r: r.value)).schema if not texts.isEmpty() else None
-    if schema is None or not schema.fields:
-        return records.select("source_path")
-    typed = records.select("source_path", F.from_json("record", schema).alias("r"))
-    return typed.select("source_path", "r.*")
+    records = json_records(files.where(file_format(F.col("path")) == "json")).select(
+        "source_path", F.parse_json("record").alias("v")
+    )
+    keyed = records.select(F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value"))
+    types = keyed.groupBy("key").agg(F.expr("schema_of_variant_agg(value)").alias("t")).orderBy("key").collect()
+    columns = [
+        F.try_variant_get("v", "$['" + row.key.replace("'", "\\'") + "']", _column_type(row.t)).alias(row.key)
+        for row in types
+    ]
+    return records.select("source_path", *columns)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -225,7 +241,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     (its header and rows).
     """
     fmt = file_format(F.col("path"))
-    staged = files.select(
+    staged = spread(files).select(
         "path",
         fmt.alias("fmt"),
         F.when(fmt == "json", json_elements(F.col("body"))).alias("json"),
@@ -250,8 +266,25 @@ def file_counts(files: DataFrame) -> DataFrame:
     return parsed.select("path", "fmt", "n_rows", (F.col("n_rows") >= 1).alias("passed"))
 
 
+def rows_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Typed trip rows from the output of ``parse_files`` (accepted files only)."""
+    good = parsed.where(F.col("reason").isNull())
+    json_part = _typed_from_json(
+        good.where(F.col("fmt") == "json").select(
+            F.col("path").alias("source_path"), F.explode("json").alias("record")
+        )
+    )
+    csv_cells = good.where(F.col("fmt") == "csv").select(
+        F.col("path").alias("source_path"), F.col("csv.header").alias("header"), F.explode("csv.rows").alias("row")
+    )
+    csv_part = _typed_from_csv(
+        csv_cells.select(
+            "source_path", *[_field(F.col("header"), F.col("row"), c).alias(c) for c in EXPORT_COLUMNS]
+        )
+    )
+    return json_part.unionByName(csv_part)
+
+
 def trip_rows(files: DataFrame) -> DataFrame:
     """Typed trip rows from every accepted landing file, in the source trips' types."""
-    json_part = _typed_from_json(json_records(files.where(file_format(F.col("path")) == "json")))
-    csv_part = _typed_from_csv(read_csv_exports(files))
-    return json_part.unionByName(csv_part)
+    return rows_from_parsed(parse_files(files))
