@@ -12,6 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Reference SQL over the raw trips table ``taxi_trips``, used to test the plans.
+ZONE_TOTALS_SQL = "SELECT pickup_zip, SUM(fare_amount) AS total_fare FROM taxi_trips GROUP BY pickup_zip"
+ZONE_TOTALS_CENTS_SQL = (
+    "SELECT pickup_zip, SUM(CAST(fare_amount AS DECIMAL(18,2))) AS total_fare FROM taxi_trips GROUP BY pickup_zip"
+)
+SELECT_FARE_SQL = "SELECT pickup_zip, fare_amount AS fare FROM taxi_trips"
+ROW_COUNT_SQL = "SELECT COUNT(*) AS n_rows FROM taxi_trips"
+CHECK_ROW_COUNT_SQL = "SELECT COUNT(*) AS n_rows, COUNT(*) > 5 AS passed FROM taxi_trips"
+ALL_TRIPS_SQL = "SELECT * FROM taxi_trips"
+PREVIEW_ORDERED_SQL = "SELECT * FROM taxi_trips ORDER BY trip_id, ingested_at LIMIT 10"
+
+
 def select_fare(trips: DataFrame, key: str = "pickup_zip", amount: str = "fare_amount") -> DataFrame:
     """Project the grouping key and the measure, renaming the measure to ``fare``."""
     return trips.select(F.col(key), F.col(amount).alias("fare"))

@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 
+# Reference SQL over ``taxi_trips``, used to test the plan: one row per day and
+# ZIP seen by then, summing every row ingested up to the end of that day.
+DAILY_ZONE_TOTALS_SQL = """
+WITH t AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ingested_at) // 86400000000 AS INTEGER) AS day,
+         pickup_zip, fare_amount
+  FROM taxi_trips),
+days AS (
+  SELECT CAST(d AS DATE) AS refresh_date
+  FROM generate_series((SELECT MIN(day) FROM t), (SELECT MAX(day) FROM t), INTERVAL 1 DAY) g(d)),
+firsts AS (SELECT pickup_zip, MIN(day) AS first_day FROM t GROUP BY pickup_zip)
+SELECT d.refresh_date, f.pickup_zip,
+       (SELECT SUM(fare_amount) FROM t
+        WHERE t.day <= d.refresh_date AND t.pickup_zip IS NOT DISTINCT FROM f.pickup_zip) AS total_fare
+FROM days d JOIN firsts f ON f.first_day <= d.refresh_date
+"""
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Reference SQL over ``landing_files``, used to test the plan.
+RESENT_FILES_SQL = """
+SELECT path, first_path FROM (
+  SELECT path, FIRST_VALUE(path) OVER (PARTITION BY body ORDER BY landed_at, path) AS first_path
+  FROM landing_files)
+WHERE path <> first_path
+"""
+
+
 def body_digest(files: DataFrame) -> DataFrame:
     """``(path, landed_at, digest)`` where equal digests mean byte-identical bodies."""
     digest = F.concat_ws(":", F.sha2(F.col("body"), 256), F.octet_length("body").cast("string"))

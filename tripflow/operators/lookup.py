@@ -17,6 +17,22 @@ from tripflow.operators.aggregates import zone_totals
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
+# Reference SQL over ``taxi_trips`` and ``zip_zones``, used to test the plans.
+ZONE_TOTALS_NAMED_SQL = r"""
+SELECT t.pickup_zip,
+       regexp_replace(z.borough, '^\s+|\s+$', '', 'g') AS borough,
+       regexp_replace(z.zone_name, '^\s+|\s+$', '', 'g') AS zone_name,
+       t.total_fare
+FROM (SELECT pickup_zip, SUM(fare_amount) AS total_fare FROM taxi_trips GROUP BY pickup_zip) t
+LEFT JOIN zip_zones z ON t.pickup_zip = z.zip
+"""
+UNLISTED_PICKUP_ZIPS_SQL = """
+SELECT pickup_zip, COUNT(*) AS n_rows FROM taxi_trips
+WHERE pickup_zip IS NOT NULL AND pickup_zip NOT IN (SELECT zip FROM zip_zones)
+GROUP BY pickup_zip
+"""
+
+
 def clean_zones(zip_zones: DataFrame) -> DataFrame:
     """The lookup with surrounding white space removed from ``borough`` and ``zone_name``.
 

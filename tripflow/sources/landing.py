@@ -65,6 +65,16 @@ _JSON_NUMBERS = "trip_id BIGINT, trip_distance DOUBLE, fare_amount DOUBLE, picku
 _JSON_TEXT = ", ".join(f"{c} STRING" for c in EXPORT_COLUMNS)
 
 
+# Reference SQL over ``landing_files`` for the suffix decision, used to test it.
+FILE_FORMAT_SQL = r"""
+SELECT path, fmt, fmt IS NOT NULL AS supported FROM (
+  SELECT path,
+         CASE lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\.[^.]*)$', 1))
+           WHEN '.json' THEN 'json' WHEN '.csv' THEN 'csv' END AS fmt
+  FROM landing_files)
+"""
+
+
 def file_format(path: Column) -> Column:
     """'json' or 'csv' from the last suffix of the file name in any case, else null."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
