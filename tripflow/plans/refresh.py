@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.aggregates import zone_totals
 from tripflow.plans.catalog import SESSION_CATALOG, ensure_schema, namespace, qualified
-from tripflow.plans.tables import append_partition, materialize, stored
+from tripflow.plans.tables import append_partition, current_version, materialize, stored
 from tripflow.session import run_id
 
 TRIPS = "trips"
@@ -105,17 +105,22 @@ def incremental_refresh(
     """Append rows ingested after the recorded high-water mark and fold them into the zones.
 
     The new rows become one partition of the stored trips (written whole or not
-    at all, and replaced on a rerun); the zones are the old totals plus the
-    totals of the new rows, added per ZIP after both sides are reduced to one
-    row per ZIP.  The new high-water mark is recorded last.
+    at all); the zones are the old totals plus the totals of that partition,
+    added per ZIP after both sides are reduced to one row per ZIP.  The new
+    high-water mark is recorded last, so a run that stops before it is
+    repeated from the same mark.
     """
-    since = high_water(spark, schema, catalog)
-    rows = _source_frame(spark, source)
-    if since is not None:
-        rows = rows.where(F.col(ts) > F.lit(since))
-    load = run_id()
+    state = stored(spark, STATE, schema, catalog).select(F.max("high_water").alias("high_water"))
+    mark = state.select(F.unix_micros("high_water")).first()[0]
+    rows = _source_frame(spark, source).where(F.coalesce(F.col(ts) > state.scalar(), F.lit(True)))
+    # The partition is named by the mark it starts from: a rerun after a stop
+    # rewrites the same partition instead of adding the rows again.
+    load = f"after_{mark if mark is not None else 'start'}"
     append_partition(rows, TRIPS, schema, LOAD_COLUMN, load, catalog)
-    added = zone_totals(rows)
+    # Totals of exactly the rows just stored, read back by partition, so rows
+    # that reach the source during the refresh cannot enter one table only.
+    appended = spark.read.table(current_version(spark, TRIPS, schema, catalog))
+    added = zone_totals(appended.where(F.col(LOAD_COLUMN) == F.lit(load)))
     old = stored(spark, ZONES, schema, catalog)
     merged = (
         old.unionByName(added)
