@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import ensure_checkpoint_dir
+
 
 # Reference SQL over ``landing_files``, used to test the plan.
 RESENT_FILES_SQL = """
@@ -32,7 +34,11 @@ def body_digest(files: DataFrame) -> DataFrame:
 
 def resent_files(files: DataFrame) -> DataFrame:
     """``(path, first_path)`` for every file that repeats the body of an earlier file."""
-    keyed = body_digest(files)
+    # Hash every body once: the digests (a few dozen bytes per file) are
+    # checkpointed to the shared checkpoint folder and both sides of the join
+    # read them, instead of scanning and hashing the bodies twice.
+    ensure_checkpoint_dir(files.sparkSession)
+    keyed = body_digest(files).checkpoint(eager=True)
     first = keyed.groupBy("digest").agg(
         F.min(F.struct("landed_at", "path")).getField("path").alias("first_path"),
         F.count(F.lit(1)).alias("n_files"),

@@ -183,9 +183,15 @@ def _field(header: Column, row: Column, name: str) -> Column:
 def csv_rows(files: DataFrame) -> DataFrame:
     """One row per data record of each well-formed CSV export, fields as text."""
     tables = spread(files).select(F.col("path").alias("source_path"), csv_table(F.col("body")).alias("t"))
-    good = tables.where(_csv_well_formed(F.col("t")))
-    exploded = good.select("source_path", F.col("t.header").alias("header"), F.explode("t.rows").alias("row"))
-    return exploded.select(
+    return _cells(tables.select(
+        "source_path",
+        F.col("t.header").alias("header"),
+        F.explode(F.when(_csv_well_formed(F.col("t")), F.col("t.rows"))).alias("row"),
+    ))
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "source_path", *[_field(F.col("header"), F.col("row"), c).alias(c) for c in EXPORT_COLUMNS]
     )
 
@@ -265,33 +271,38 @@ def parse_files(files: DataFrame) -> DataFrame:
     return staged.select("path", "fmt", reason.alias("reason"), F.when(ok, n_rows).cast("bigint").alias("n_rows"), "json", "csv")
 
 
+# The selections below use explode(when(...)) instead of a filter: a filter on
+# the verdict would be pushed below the spread-out repartition together with
+# the whole parse, which would then run twice and in the scan's few tasks.
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
     """``(path, reason)`` for every file the ingest refuses."""
-    return parse_files(files).where(F.col("reason").isNotNull()).select("path", "reason")
+    refused = F.when(F.col("reason").isNotNull(), F.array(F.struct("path", "reason")))
+    return parse_files(files).select(F.inline(refused))
 
 
 def file_counts(files: DataFrame) -> DataFrame:
     """``(path, fmt, n_rows, passed)`` for every accepted file; passed when it yields a row."""
-    parsed = parse_files(files).where(F.col("reason").isNull())
-    return parsed.select("path", "fmt", "n_rows", (F.col("n_rows") >= 1).alias("passed"))
+    counted = F.struct("path", "fmt", "n_rows", (F.col("n_rows") >= 1).alias("passed"))
+    return parse_files(files).select(F.inline(F.when(F.col("reason").isNull(), F.array(counted))))
 
 
 def rows_from_parsed(parsed: DataFrame) -> DataFrame:
     """Typed trip rows from the output of ``parse_files`` (accepted files only)."""
-    good = parsed.where(F.col("reason").isNull())
+    # Each branch tests only its own format's verdict, so it evaluates one parser.
     json_part = _typed_from_json(
-        good.where(F.col("fmt") == "json").select(
-            F.col("path").alias("source_path"), F.explode("json").alias("record")
-        )
-    )
-    csv_cells = good.where(F.col("fmt") == "csv").select(
-        F.col("path").alias("source_path"), F.col("csv.header").alias("header"), F.explode("csv.rows").alias("row")
-    )
-    csv_part = _typed_from_csv(
-        csv_cells.select(
-            "source_path", *[_field(F.col("header"), F.col("row"), c).alias(c) for c in EXPORT_COLUMNS]
+        parsed.select(
+            F.col("path").alias("source_path"),
+            F.explode(F.when(F.col("fmt") == "json", F.col("json"))).alias("record"),
         )
     )
+    csv_ok = (F.col("fmt") == "csv") & _csv_well_formed(F.col("csv"))
+    csv_part = _typed_from_csv(_cells(parsed.select(
+        F.col("path").alias("source_path"),
+        F.col("csv.header").alias("header"),
+        F.explode(F.when(csv_ok, F.col("csv.rows"))).alias("row"),
+    )))
     return json_part.unionByName(csv_part)
 
 
