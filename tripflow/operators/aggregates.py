@@ -83,11 +83,12 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return df.limit(n)
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, alias: str = "n_distinct") -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, rsd: float = 0.015, alias: str = "n_distinct") -> DataFrame:
     """Estimated number of distinct non-null values, by HyperLogLog++.
 
     Each task keeps a sketch of a few kilobytes whatever the data size; the
-    sketches merge after one tiny shuffle.  ``rsd=0.01`` keeps the typical
-    relative error near 1%, well inside 5%.
+    sketches merge after one tiny shuffle.  ``rsd=0.015`` gives 8192 registers,
+    a standard error near 1.2%, so a 5% miss is over four standard errors
+    away; halving the error again would double the sketch and the cost.
     """
     return df.agg(F.approx_count_distinct(column, rsd).alias(alias))
