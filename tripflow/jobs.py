@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import aggregates as agg
 from tripflow.operators.backfill import daily_zone_totals
 from tripflow.operators.dedupe import resent_files
+from tripflow.operators import quality
 from tripflow.operators.lookup import unlisted_pickup_zips as unlisted
 from tripflow.operators.lookup import zone_totals_named as named
 from tripflow.operators.versions import latest_versions, merge_latest
@@ -168,6 +169,16 @@ def zone_totals_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_latest(_trips(spark, data_dir))
 
 
+def pickup_day_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fare totals per UTC pickup day and pickup ZIP."""
+    return quality.pickup_day_zone_totals(_trips(spark, data_dir))
+
+
+def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest day, rows delivered and the counts of each kind of dirty row."""
+    return quality.trip_quality_summary(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES))
+
+
 def backfill_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_zone_totals(_trips(spark, data_dir))
 
