@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregates import zone_totals
-from tripflow.plans.catalog import SESSION_CATALOG, ensure_schema, namespace, qualified
+from tripflow.plans.catalog import SESSION_CATALOG, ensure_schema, namespace
 from tripflow.plans.tables import append_partition, current_version, materialize, stored
 from tripflow.session import run_id
 
@@ -152,16 +152,3 @@ def as_of(trips: DataFrame, cutoff: datetime, ts: str = "ingested_at") -> DataFr
         cutoff = cutoff.replace(tzinfo=timezone.utc)
     return trips.where(F.col(ts) < F.lit(cutoff))
 
-
-__all__ = [
-    "PIPELINE_TABLES",
-    "TRIPS",
-    "ZONES",
-    "as_of",
-    "check_selection",
-    "high_water",
-    "incremental_refresh",
-    "qualified",
-    "refresh",
-    "stored_counts",
-]

@@ -25,10 +25,6 @@ _lock = threading.Lock()
 _written: dict[str, list[str]] = {}
 
 
-def table_exists(spark: SparkSession, catalog: str, schema: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{catalog}.{schema}.{name}")
-
-
 def materialize(
     df: DataFrame,
     name: str,
