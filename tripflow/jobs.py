@@ -17,6 +17,7 @@ from tripflow.operators.backfill import daily_zone_totals
 from tripflow.operators.dedupe import resent_files
 from tripflow.operators import quality
 from tripflow.operators.lookup import unlisted_pickup_zips as unlisted
+from tripflow.operators.lookup import zone_totals_by_borough as by_borough
 from tripflow.operators.lookup import zone_totals_named as named
 from tripflow.operators.versions import merge_latest
 from tripflow.operators.versions import zone_totals_latest as totals_latest
@@ -165,6 +166,16 @@ def unlisted_pickup_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES))
 
 
+def zone_totals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fare totals per borough of the pickup ZIP; unlisted ZIPs under a null borough."""
+    return by_borough(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES))
+
+
+def dropoff_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fare totals per dropoff ZIP."""
+    return agg.dropoff_zone_totals(_trips(spark, data_dir))
+
+
 def zone_totals_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_latest(_trips(spark, data_dir))
 

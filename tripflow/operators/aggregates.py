@@ -92,3 +92,15 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.015, alias: str =
     away; halving the error again would double the sketch and the cost.
     """
     return df.agg(F.approx_count_distinct(column, rsd).alias(alias))
+
+
+DROPOFF_TOTALS_SQL = (
+    "SELECT dropoff_zip, COUNT(*) AS n_trips, SUM(fare_amount) AS total_fare FROM taxi_trips GROUP BY dropoff_zip"
+)
+
+
+def dropoff_zone_totals(trips: DataFrame) -> DataFrame:
+    """Trips and total fare per dropoff ZIP, the dropoff-side mirror of the zone totals."""
+    return trips.groupBy("dropoff_zip").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("fare_amount").alias("total_fare")
+    )

@@ -65,3 +65,38 @@ def unlisted_pickup_zips(trips: DataFrame, zip_zones: DataFrame) -> DataFrame:
     )
     known = zip_zones.select(F.col("zip"))
     return counts.join(known, counts["pickup_zip"] == known["zip"], "left_anti")
+
+
+# Boroughs are grouped by their trimmed, lower-cased name and shown in title case.
+ZONE_TOTALS_BY_BOROUGH_SQL = r"""
+SELECT CASE WHEN z.zip IS NULL THEN NULL
+            ELSE upper(substr(b, 1, 1)) || substr(b, 2) END AS borough,
+       SUM(t.n_trips) AS n_trips,
+       SUM(t.total_fare) AS total_fare
+FROM (SELECT pickup_zip, COUNT(*) AS n_trips, SUM(fare_amount) AS total_fare
+      FROM taxi_trips GROUP BY pickup_zip) t
+LEFT JOIN (SELECT zip, lower(regexp_replace(borough, '^\s+|\s+$', '', 'g')) AS b FROM zip_zones) z
+  ON t.pickup_zip = z.zip
+GROUP BY 1
+"""
+
+
+def zone_totals_by_borough(trips: DataFrame, zip_zones: DataFrame) -> DataFrame:
+    """Trips and fare totals rolled up from pickup ZIP to borough.
+
+    Borough names are matched without surrounding space or letter case, so
+    ``' queens'`` and ``'QUEENS'`` are one borough.  Unlisted and null pickup
+    ZIPs form one group with a null borough.  Trips are summed per ZIP before
+    the join, so the join and the second grouping see one row per ZIP.
+    """
+    per_zip = trips.groupBy("pickup_zip").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("fare_amount").alias("total_fare")
+    )
+    key = F.lower(F.regexp_replace("borough", _EDGE_SPACE, ""))
+    zones = zip_zones.select("zip", key.alias("borough_key"))
+    joined = per_zip.join(zones, per_zip["pickup_zip"] == zones["zip"], "left")
+    shown = F.concat(F.upper(F.substring("borough_key", 1, 1)), F.substring("borough_key", 2, 1 << 30))
+    return (
+        joined.groupBy(shown.alias("borough"))
+        .agg(F.sum("n_trips").alias("n_trips"), F.sum("total_fare").alias("total_fare"))
+    )
