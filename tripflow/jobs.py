@@ -104,6 +104,12 @@ def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_files(_files(spark, data_dir))
 
 
+def landing_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file with trip rows: its newest pickup and the hours until it landed."""
+    files = _files(spark, data_dir)
+    return quality.landing_lag(landing.trip_rows(files), files)
+
+
 def landing_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted landing file: its format, rows yielded and whether it yields any."""
     return landing.file_counts(_files(spark, data_dir))

@@ -71,3 +71,30 @@ def trip_quality_summary(
         _count_if(too_long).alias("n_long_trips"),
         _count_if(F.col("pickup_zip").isNotNull() & F.col("listed").isNull()).alias("n_unlisted_pickup_zip"),
     )
+
+
+def landing_lag(trip_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landing file that yields trip rows, how long after its newest pickup it landed.
+
+    ``trip_rows`` are typed rows with ``source_path`` (as the landing ingest
+    yields them) and ``files`` the landing table.  Columns: ``path``,
+    ``landed_at``, ``n_rows``, ``latest_pickup`` (null when no pickup time
+    parses) and ``lag_hours``, fractional hours from ``latest_pickup`` to
+    ``landed_at`` (negative when a pickup lies after the landing time).
+
+    All rows of a file sit in one task, so the partial aggregate leaves one row
+    per file before the shuffle; the join then pairs one row per file on each
+    side and reads only ``path`` and ``landed_at`` from the landing table.
+    """
+    per_file = trip_rows.groupBy(F.col("source_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("tpep_pickup_datetime").alias("latest_pickup")
+    )
+    landed = files.select("path", "landed_at")
+    micros = F.unix_micros("landed_at") - F.unix_micros("latest_pickup")
+    return per_file.join(landed, "path").select(
+        "path",
+        "landed_at",
+        "n_rows",
+        "latest_pickup",
+        (micros / F.lit(3_600_000_000.0)).alias("lag_hours"),
+    )
