@@ -127,10 +127,8 @@ def json_key_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def _typed_from_json(records: DataFrame) -> DataFrame:
-    num = F.from_json("record", _JSON_NUMBERS)
-    txt = F.from_json("record", _JSON_TEXT)
-    parsed = records.select("source_path", num.alias("n"), txt.alias("t"))
+def _typed(parsed: DataFrame) -> DataFrame:
+    """Typed trip columns from ``n`` (JSON numbers, null for CSV) and ``t`` (texts)."""
     return parsed.select(
         "source_path",
         F.col("n.trip_id").alias("trip_id"),
@@ -196,23 +194,6 @@ def _cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_from_csv(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "source_path",
-        F.lit(None).cast("bigint").alias("trip_id"),
-        utc_timestamp(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
-        utc_timestamp(F.col("tpep_dropoff_datetime")).alias("tpep_dropoff_datetime"),
-        amount(F.col("trip_distance")).alias("trip_distance"),
-        amount(F.col("fare_amount"), currency=True).alias("fare_amount"),
-        zip_code(F.col("pickup_zip")).alias("pickup_zip"),
-        zip_code(F.col("dropoff_zip")).alias("dropoff_zip"),
-        F.col("note"),
-    )
-
-
-# -------------------------------------------------------------- whole ingest
-
-
 def read_csv_exports(files: DataFrame) -> DataFrame:
     """Rows of every '.csv' export as text: ``source_path`` and the export columns."""
     return csv_rows(files.where(file_format(F.col("path")) == "csv"))
@@ -289,21 +270,32 @@ def file_counts(files: DataFrame) -> DataFrame:
 
 
 def rows_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Typed trip rows from the output of ``parse_files`` (accepted files only)."""
-    # Each branch tests only its own format's verdict, so it evaluates one parser.
-    json_part = _typed_from_json(
-        parsed.select(
-            F.col("path").alias("source_path"),
-            F.explode(F.when(F.col("fmt") == "json", F.col("json"))).alias("record"),
-        )
-    )
+    """Typed trip rows from the output of ``parse_files`` (accepted files only).
+
+    JSON objects and CSV rows are exploded together from one array per file,
+    so the landing table is scanned once whatever the mix of formats.  Each
+    element holds either a JSON object text or a CSV row; the numbers and
+    texts of both then go through the same conversions.
+    """
     csv_ok = (F.col("fmt") == "csv") & _csv_well_formed(F.col("csv"))
-    csv_part = _typed_from_csv(_cells(parsed.select(
+    elements = F.when(
+        F.col("fmt") == "json",
+        F.transform("json", lambda r: F.struct(r.alias("record"), F.lit(None).cast("array<string>").alias("row"))),
+    ).when(
+        csv_ok,
+        F.transform("csv.rows", lambda r: F.struct(F.lit(None).cast("string").alias("record"), r.alias("row"))),
+    )
+    exploded = parsed.select(
         F.col("path").alias("source_path"),
         F.col("csv.header").alias("header"),
-        F.explode(F.when(csv_ok, F.col("csv.rows"))).alias("row"),
-    )))
-    return json_part.unionByName(csv_part)
+        F.inline(elements),
+    )
+    cells = F.struct(*[_field(F.col("header"), F.col("row"), c).alias(c) for c in EXPORT_COLUMNS])
+    return _typed(exploded.select(
+        "source_path",
+        F.from_json("record", _JSON_NUMBERS).alias("n"),
+        F.when(F.col("record").isNotNull(), F.from_json("record", _JSON_TEXT)).otherwise(cells).alias("t"),
+    ))
 
 
 def trip_rows(files: DataFrame) -> DataFrame:
