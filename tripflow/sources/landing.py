@@ -92,6 +92,18 @@ def classify(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- JSON bodies
 
 
+def _json_array(body: Column) -> Column:
+    """The top-level array of a JSON body as element texts, before the shape checks."""
+    return F.from_json(body, "array<string>")
+
+
+def _json_objects(body: Column, elements: Column) -> Column:
+    """``elements`` when the body is one array of objects and nothing else, else null."""
+    whole = body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
+    objects = F.forall(elements, lambda e: e.isNotNull() & e.startswith("{"))
+    return F.when(whole & objects, elements)
+
+
 def json_elements(body: Column) -> Column:
     """The objects of a top-level JSON array as JSON texts; null when the body is not one.
 
@@ -99,10 +111,7 @@ def json_elements(body: Column) -> Column:
     Lines and truncated text; the checks add trailing garbage and non-object
     elements.
     """
-    elements = F.from_json(body, "array<string>")
-    whole = body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
-    objects = F.forall(elements, lambda e: e.isNotNull() & e.startswith("{"))
-    return F.when(whole & objects, elements)
+    return _json_objects(body, _json_array(body))
 
 
 def json_records(files: DataFrame) -> DataFrame:
@@ -155,10 +164,14 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(separated, F.lit(_CSV_FIELD), F.lit(1)), _unquote)
 
 
-def csv_table(body: Column) -> Column:
-    """A CSV body as ``struct<header: array<string>, rows: array<array<string>>>``."""
+def _csv_records(body: Column) -> Column:
+    """The non-blank records of a CSV body as texts, header first."""
     text = F.regexp_replace(body, r"^\x{FEFF}", "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(_CSV_RECORD), F.lit(1)), lambda r: r != "")
+    return F.filter(F.regexp_extract_all(text, F.lit(_CSV_RECORD), F.lit(1)), lambda r: r != "")
+
+
+def _csv_split(records: Column) -> Column:
+    """``struct<header, rows>`` from the records of one body."""
     rows = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
     return F.struct(
         _fields(F.get(records, 0)).alias("header"),
@@ -166,6 +179,11 @@ def csv_table(body: Column) -> Column:
     )
 
 
+def csv_table(body: Column) -> Column:
+    """A CSV body as ``struct<header: array<string>, rows: array<array<string>>>``."""
+    return _csv_split(_csv_records(body))
+
+
 def _csv_well_formed(table: Column) -> Column:
     width = F.size(table["header"])
     return table["header"].isNotNull() & ~F.exists(table["rows"], lambda r: F.size(r) > width)
@@ -237,12 +255,22 @@ def parse_files(files: DataFrame) -> DataFrame:
     (records it yields when accepted), ``json`` (its object texts) and ``csv``
     (its header and rows).
     """
+    # Each body is scanned once: the first projection runs the JSON parse or
+    # the CSV record split, the second reads only their results.  The optimizer
+    # keeps the two apart because the first one's results are used many times.
     fmt = file_format(F.col("path"))
-    staged = spread(files).select(
+    scanned = spread(files).select(
         "path",
         fmt.alias("fmt"),
-        F.when(fmt == "json", json_elements(F.col("body"))).alias("json"),
-        F.when(fmt == "csv", csv_table(F.col("body"))).alias("csv"),
+        "body",
+        F.when(fmt == "json", _json_array(F.col("body"))).alias("elements"),
+        F.when(fmt == "csv", _csv_records(F.col("body"))).alias("records"),
+    )
+    staged = scanned.select(
+        "path",
+        "fmt",
+        _json_objects(F.col("body"), F.col("elements")).alias("json"),
+        F.when(F.col("records").isNotNull(), _csv_split(F.col("records"))).alias("csv"),
     )
     ok = F.when(F.col("fmt") == "json", F.col("json").isNotNull()).when(
         F.col("fmt") == "csv", _csv_well_formed(F.col("csv"))
