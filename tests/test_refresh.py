@@ -126,6 +126,17 @@ def test_incremental_equals_full(spark, source):
     assert _zones(pipeline.incremental_refresh(spark, name, dev)) == got
 
 
+def test_incremental_takes_rows_without_ingest_time_once(spark):
+    rows = OLD_ROWS + [(9, T0, T0, 1.0, 4.0, 13, 1, None)]
+    name = tables.materialize(spark.createDataFrame(rows, TRIPS_SCHEMA), "taxi_trips", catalog.new_namespace(spark, "src"))
+    dev = catalog.new_namespace(spark, "dev")
+    pipeline.refresh(spark, name, dev)
+    for _ in range(2):
+        zones = _zones(pipeline.incremental_refresh(spark, name, dev))
+    assert zones == {10: 10.0, None: 2.0, 11: None, 13: 4.0}
+    assert tables.stored(spark, "trips", dev).count() == 5
+
+
 def test_incremental_rerun_after_stop_does_not_double(spark, source):
     src, name = source
     dev = catalog.new_namespace(spark, "dev")

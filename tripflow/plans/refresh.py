@@ -112,7 +112,12 @@ def incremental_refresh(
     """
     state = stored(spark, STATE, schema, catalog).select(F.max("high_water").alias("high_water"))
     mark = state.select(F.unix_micros("high_water")).first()[0]
-    rows = _source_frame(spark, source).where(F.coalesce(F.col(ts) > state.scalar(), F.lit(True)))
+    rows = _source_frame(spark, source)
+    if mark is not None:
+        # A literal bound reaches the Parquet scan, where row-group statistics
+        # skip the already loaded part of an append log.  Rows without an
+        # ingest time were taken by the first load and are not taken again.
+        rows = rows.where(F.col(ts) > F.timestamp_micros(F.lit(mark)))
     # The partition is named by the mark it starts from: a rerun after a stop
     # rewrites the same partition instead of adding the rows again.
     load = f"after_{mark if mark is not None else 'start'}"
@@ -120,7 +125,8 @@ def incremental_refresh(
     # Totals of exactly the rows just stored, read back by partition, so rows
     # that reach the source during the refresh cannot enter one table only.
     appended = spark.read.table(current_version(spark, TRIPS, schema, catalog))
-    added = zone_totals(appended.where(F.col(LOAD_COLUMN) == F.lit(load)))
+    loaded = appended.where(F.col(LOAD_COLUMN) == F.lit(load))
+    added = zone_totals(loaded)
     old = stored(spark, ZONES, schema, catalog)
     merged = (
         old.unionByName(added)
@@ -128,7 +134,12 @@ def incremental_refresh(
         .agg(F.sum("total_fare").alias("total_fare"))
     )
     materialize(merged, ZONES, schema, catalog)
-    _record_high_water(spark, schema, catalog, ts)
+    # The mark reached is the newer of the old mark and the newest row just
+    # loaded, so no run rescans the whole stored copy for it.
+    reached = loaded.select(F.col(ts).alias("high_water")).unionByName(state).agg(
+        F.max("high_water").alias("high_water")
+    )
+    materialize(reached, STATE, schema, catalog)
     return stored(spark, ZONES, schema, catalog)
 
 
