@@ -1,8 +1,9 @@
 """Trip reports by day: fare totals per pickup day, and a data-quality summary.
 
-Both are one grouped aggregate with a partial aggregate before the shuffle.
-The quality summary flags unlisted ZIPs with a left join to the ZIP lookup,
-which the planner broadcasts only when its measured size allows.
+Both are grouped aggregates with a partial aggregate before the shuffle.
+The quality summary flags unlisted ZIPs with a left join to the ZIP lookup
+after counting per day and ZIP; the planner broadcasts the lookup only when
+its measured size allows.
 """
 
 from __future__ import annotations
@@ -56,20 +57,32 @@ def trip_quality_summary(
     max_distance: float = MAX_DISTANCE,
     max_hours: int = MAX_HOURS,
 ) -> DataFrame:
-    """Per UTC ingest day: rows delivered and how many carry each kind of dirt."""
-    known = zip_zones.select(F.col("zip"), F.lit(True).alias("listed"))
-    flagged = trips.join(known, trips["pickup_zip"] == known["zip"], "left")
+    """Per UTC ingest day: rows delivered and how many carry each kind of dirt.
+
+    The counts are taken per (ingest day, pickup ZIP) first, so the lookup join
+    sees one row per day and ZIP rather than one per trip, and a hot ZIP never
+    fills one join partition; a second aggregate rolls the counts up to days.
+    """
     fare, dist = F.col("fare_amount"), F.col("trip_distance")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     too_long = (F.unix_micros(dropoff) - F.unix_micros(pickup)) > F.lit(max_hours * 3_600_000_000)
-    return flagged.groupBy(utc_date(F.col("ingested_at")).alias("ingest_date")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        _count_if(fare.isNull()).alias("n_null_fare"),
-        _count_if((fare <= 0) | (fare > max_fare)).alias("n_bad_fare"),
-        _count_if((dist <= 0) | (dist > max_distance)).alias("n_bad_distance"),
-        _count_if(dropoff < pickup).alias("n_dropoff_before_pickup"),
-        _count_if(too_long).alias("n_long_trips"),
-        _count_if(F.col("pickup_zip").isNotNull() & F.col("listed").isNull()).alias("n_unlisted_pickup_zip"),
+    counts = {
+        "n_rows": F.count(F.lit(1)),
+        "n_null_fare": _count_if(fare.isNull()),
+        "n_bad_fare": _count_if((fare <= 0) | (fare > max_fare)),
+        "n_bad_distance": _count_if((dist <= 0) | (dist > max_distance)),
+        "n_dropoff_before_pickup": _count_if(dropoff < pickup),
+        "n_long_trips": _count_if(too_long),
+    }
+    per_zip = trips.groupBy(utc_date(F.col("ingested_at")).alias("ingest_date"), "pickup_zip").agg(
+        *[c.alias(name) for name, c in counts.items()]
+    )
+    known = zip_zones.select(F.col("zip"), F.lit(True).alias("listed"))
+    flagged = per_zip.join(known, per_zip["pickup_zip"] == known["zip"], "left")
+    unlisted = F.when(F.col("pickup_zip").isNotNull() & F.col("listed").isNull(), F.col("n_rows")).otherwise(0)
+    return flagged.groupBy("ingest_date").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.sum(unlisted).alias("n_unlisted_pickup_zip"),
     )
 
 
