@@ -3,9 +3,10 @@
 For every UTC day ``D`` from the first to the last ingest date, and every
 pickup ZIP seen in rows ingested before the end of ``D``, the total fare over
 those rows.  The plan never re-reads the trips per day: it sums each
-(ingest day, ZIP) once, fills in the days a ZIP has no new rows, and takes a
-running sum per ZIP.  After the first aggregate a ZIP holds at most one row
-per day, so a hot ZIP costs no more than any other.
+(ingest day, ZIP) once, takes a running sum per ZIP, and repeats each running
+total over the following days that bring the ZIP no new rows.  After the first
+aggregate a ZIP holds at most one row per day, so a hot ZIP costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -40,28 +41,29 @@ def utc_date(ts: Column) -> Column:
 
 
 def daily_zone_totals(trips: DataFrame, ts: str = "ingested_at") -> DataFrame:
-    """``(refresh_date, pickup_zip, total_fare)``: cumulative zone totals as of each day's end."""
+    """``(refresh_date, pickup_zip, total_fare)``: cumulative zone totals as of each day's end.
+
+    One window per ZIP over its daily sums gives the running total at each
+    day with new rows, and ``lead`` the next such day; each running total is
+    then repeated for the days up to that next day (or to the last day of the
+    log).  Rows without an ingest time belong to no day and are left out.
+    """
+    day = utc_date(F.col(ts))
     daily = (
-        trips.select(utc_date(F.col(ts)).alias("day"), "pickup_zip", "fare_amount")
+        trips.where(F.col(ts).isNotNull())
+        .select(day.alias("day"), "pickup_zip", "fare_amount")
         .groupBy("pickup_zip", "day")
         .agg(F.sum("fare_amount").alias("fare"), F.count("fare_amount").alias("n_fares"))
     )
-    last_day = trips.select(F.max(utc_date(F.col(ts)))).scalar()
-    # Every day from the ZIP's first ingest day to the last day of the log.
-    grid = (
-        daily.groupBy("pickup_zip")
-        .agg(F.min("day").alias("first_day"))
-        .select("pickup_zip", F.explode(F.sequence("first_day", last_day)).alias("day"))
-        .select("pickup_zip", "day", F.lit(None).cast("double").alias("fare"), F.lit(0).cast("long").alias("n_fares"))
-    )
-    filled = (
-        daily.unionByName(grid)
-        .groupBy("pickup_zip", "day")
-        .agg(F.sum("fare").alias("fare"), F.sum("n_fares").alias("n_fares"))
-    )
-    upto = Window.partitionBy("pickup_zip").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
-        F.col("day").alias("refresh_date"),
+    last_day = trips.select(F.max(day)).scalar()
+    by_day = Window.partitionBy("pickup_zip").orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.select(
         "pickup_zip",
+        "day",
         F.when(F.sum("n_fares").over(upto) > 0, F.sum("fare").over(upto)).alias("total_fare"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day).alias("until"),
+    )
+    return running.select(
+        F.explode(F.sequence("day", "until")).alias("refresh_date"), "pickup_zip", "total_fare"
     )
