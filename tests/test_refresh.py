@@ -192,3 +192,13 @@ def test_job_skips_later_tasks_when_notebook_fails(spark, source):
 def test_schedule():
     assert schedule_for("prod") == {"interval": "1 day", "paused": False}
     assert schedule_for("dev")["paused"] is True
+
+
+def test_new_rows_bound_reaches_the_scan(spark, sf001):
+    from tripflow.sources.tables import TAXI_TRIPS, read_data_table
+
+    trips = read_data_table(spark, sf001, TAXI_TRIPS)
+    mark = trips.select(F.unix_micros(F.max("ingested_at"))).first()[0] - 86_400_000_000
+    plan = pipeline.rows_after(trips, mark)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(ingested_at," in plan
+    assert pipeline.rows_after(trips, None).count() == trips.count()

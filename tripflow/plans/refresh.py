@@ -95,6 +95,18 @@ def high_water(spark: SparkSession, schema: str, catalog: str = SESSION_CATALOG)
     return None if row is None else row.high_water
 
 
+def rows_after(trips: DataFrame, mark: int | None, ts: str = "ingested_at") -> DataFrame:
+    """Rows with ``ts`` after ``mark`` (microseconds since the epoch); all rows when there is no mark.
+
+    The bound is a literal, so it reaches the Parquet scan, where row-group
+    statistics skip the already loaded part of an append log.  Rows without an
+    ingest time were taken by the first load and are not taken again.
+    """
+    if mark is None:
+        return trips
+    return trips.where(F.col(ts) > F.timestamp_micros(F.lit(mark)))
+
+
 def incremental_refresh(
     spark: SparkSession,
     source: str | DataFrame,
@@ -112,12 +124,7 @@ def incremental_refresh(
     """
     state = stored(spark, STATE, schema, catalog).select(F.max("high_water").alias("high_water"))
     mark = state.select(F.unix_micros("high_water")).first()[0]
-    rows = _source_frame(spark, source)
-    if mark is not None:
-        # A literal bound reaches the Parquet scan, where row-group statistics
-        # skip the already loaded part of an append log.  Rows without an
-        # ingest time were taken by the first load and are not taken again.
-        rows = rows.where(F.col(ts) > F.timestamp_micros(F.lit(mark)))
+    rows = rows_after(_source_frame(spark, source), mark, ts)
     # The partition is named by the mark it starts from: a rerun after a stop
     # rewrites the same partition instead of adding the rows again.
     load = f"after_{mark if mark is not None else 'start'}"
