@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -33,9 +32,3 @@ def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
 def text_or_empty(text: str | Column) -> Column:
     """A text column as strings, null as the empty text."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
-
-
-@functools.lru_cache(maxsize=4)
-def once_per_worker(build: Callable, shared) -> object:
-    """Build an object from a broadcast value once per Python worker and keep it for the tasks that follow."""
-    return build(shared.value)
