@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from tripflow.llm.repeats import remove_repeats
+from tripflow.llm.repeats import remove_repeats, word_hashes
 
 DOCS = "doc_id long, text string, removed string"
 
@@ -43,3 +43,12 @@ def test_null_ids_texts_and_empty_table(spark):
     assert result(remove_repeats(spark.createDataFrame(rows, DOCS))) == {
         None: (25, 0, long), 7: (25, 0, long), 8: (0, 0, ""), 9: (25, 25, "")}
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_word_hashes_depend_on_the_word_alone(monkeypatch):
+    words = [b"a", b"b", b"ab", b"ba", b"aa", "é".encode(), b"x" * 3000, b"a"]
+    text = b" " + b" \n\t ".join(words) + b"\r"
+    whole = word_hashes(text).tolist()
+    assert len(whole) == len(words) and len(set(whole)) == len(set(words)) and whole[0] == whole[-1]
+    monkeypatch.setattr("tripflow.llm.repeats._PIECE_BYTES", 5)
+    assert word_hashes(text).tolist() == whole

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +33,10 @@ def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
 def text_or_empty(text: str | Column) -> Column:
     """A text column as strings, null as the empty text."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
+
+
+def number_lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The lists of a column as arrays, without making a Python object of each number; null is an empty list."""
+    ends, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+    for start, end, known in zip(ends, ends[1:], column.is_valid()):
+        yield values[start : end if known.as_py() else start]

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches
+from tripflow.llm.batches import map_batches, number_lists
 from tripflow.sources.tables import read_data_table
 
 #: Where the vocabulary splits a text before merging: contractions, letters, digits, other signs, white space.
@@ -208,7 +208,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_c
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
         codec = _codec(shared)
-        texts = [codec.decode(np.array(ids.values if ids.is_valid else [], dtype=np.int32)) for ids in batch.column(ids_col)]
+        texts = [codec.decode(ids) for ids in number_lists(batch.column(ids_col))]
         return {c: batch.column(c) for c in kept} | {text_col: texts}
 
     return map_batches(encoded.select(*kept), step, ", ".join([*fields, f"`{text_col}` string"]))

@@ -6,14 +6,15 @@ Windows are matched by hash in two shuffles, so the work grows with the text.
 
 from __future__ import annotations
 
+import functools
+import re
+
 import numpy as np
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches
+from tripflow.llm.batches import map_batches, number_lists
 from tripflow.session import ensure_checkpoint_dir
 from tripflow.sources.tables import read_data_table
 
@@ -22,7 +23,43 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r "])
+#: Low bits of a sequence's hash that hold its position instead while the smallest is sought.
+_PLACE = (1 << 20) - 1
+_PIECE_BYTES = 1 << 20
+
+
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+_BYTE_VALUE = _mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+
+
+@functools.lru_cache(maxsize=32)
+def _powers(base: int, bits: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(1 << bits, base, dtype=np.uint64))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, all computed together from running sums over the bytes."""
+    found, at = [np.zeros(0, dtype=np.uint64)], 0
+    while at < len(text):
+        # Pieces end at white space, so that no word is cut.
+        piece = text[at : at + _PIECE_BYTES]
+        if at + len(piece) < len(text):
+            rest = re.compile(rb"[\t-\r ]|\Z").search(text, at + len(piece))
+            piece = text[at : rest.end()]
+        at += len(piece)
+        raw = np.frombuffer(piece, dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(~_SPACE[raw], prepend=False, append=False))
+        bits = len(raw).bit_length()
+        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUE[raw] * _powers(int(_BASE), bits)[: len(raw)], out=sums[1:])
+        found.append(_mix((sums[edges[1::2]] - sums[edges[::2]]) * _powers(int(_INVERSE), bits)[edges[::2]]))
+    return np.concatenate(found)
 
 
 def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -31,8 +68,16 @@ def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(count, dtype=np.uint64)
     for at in range(size):
         total = total * _BASE + hashes[at : at + count]
-    total = (total ^ total >> np.uint64(31)) * _MIX
-    return total ^ total >> np.uint64(29)
+    return _mix(total)
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: len(values) - (width - span)], values[width - span :])
 
 
 class Windows:
@@ -43,35 +88,41 @@ class Windows:
     """
 
     def __init__(self, text: str | None, window: int):
-        self.words = (text or "").encode().split()
+        self.text = (text or "").encode()
         self.window = window
-        size = min(ANCHOR_WORDS, window)
-        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.hashes = word_hashes(self.text)
         self.anchors = np.zeros(0, dtype=np.int64)
-        if len(self.words) >= window:
-            self.hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.words], dtype=np.uint64)
+        if len(self.hashes) >= window:
+            size = min(ANCHOR_WORDS, window)
             self.sequences = _sequences(self.hashes, size)
-            self.anchors = sliding_window_view(self.sequences, window - size + 1).argmin(axis=1)
-            self.anchors += np.arange(len(self.anchors))
+            places = np.arange(len(self.sequences))
+            marked = self.sequences & ~np.uint64(_PLACE) | (places & _PLACE).astype(np.uint64)
+            starts = places[: len(self.hashes) - window + 1]
+            least = (_smallest(marked, window - size + 1) & np.uint64(_PLACE)).astype(np.int64)
+            self.anchors = starts + (least - starts & _PLACE)
 
     def anchor_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the anchors, each once."""
         places = np.unique(self.anchors)
-        return places, self.sequences[places] if len(places) else self.hashes
+        return places, self.sequences[places] if len(places) else self.hashes[:0]
 
-    def shared(self, single: list[int] | None) -> np.ndarray:
+    def shared(self, single: np.ndarray) -> np.ndarray:
         """Starts of the windows whose anchor is not among the anchors that occur once."""
-        return np.flatnonzero(~np.isin(self.anchors, single or []))
+        once = np.zeros(len(self.hashes), dtype=bool)
+        once[single] = True
+        return np.flatnonzero(~once[self.anchors])
 
-    def without(self, starts: np.ndarray) -> tuple[list[bytes], list[dict[str, int]]]:
+    def without(self, starts: np.ndarray) -> tuple[str, list[dict[str, int]]]:
         """The words outside the windows at ``starts``, and the maximal runs of removed words."""
-        edges = np.zeros(len(self.words) + 1, dtype=np.int64)
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + self.window, -1)
-        gone = np.cumsum(edges[:-1]) > 0
-        turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-        return ([w for w, out in zip(self.words, gone.tolist()) if not out],
-                [{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2])])
+        words = self.text.split()
+        edges = np.zeros(len(words) + 1, dtype=np.int64)
+        edges[starts] += 1
+        edges[starts + self.window] -= 1
+        turns = np.flatnonzero(np.diff(np.cumsum(edges[:-1]) > 0, prepend=False, append=False)).tolist()
+        removed = [{"start": a, "end": b} for a, b in zip(turns[::2], turns[1::2])]
+        for run in reversed(removed):
+            del words[run["start"] : run["end"]]
+        return b" ".join(words).decode(), removed
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -115,8 +166,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def windows(batch: pa.RecordBatch) -> dict[str, list]:
         hashes, starts, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
-        for text, known in zip(batch.column("text").to_pylist(), batch.column("single").to_pylist()):
-            found = Windows(text, window)
+        for row_id, text, known in zip(batch.column("id"), batch.column("text").to_pylist(), number_lists(batch.column("single"))):
+            found = Windows(text if row_id.is_valid else None, window)
             shared = found.shared(known)
             if len(shared):
                 own, first = np.unique(_sequences(found.hashes, window)[shared], return_index=True)
@@ -128,19 +179,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 "start": np.concatenate(starts).astype(np.int32)}
 
     marked = docs.join(single, "id", "left")
-    first = map_batches(marked.filter("id is not null"), windows, f"hash long, id {id_type}, start int").groupBy("hash").agg(
+    first = map_batches(marked, windows, f"hash long, id {id_type}, start int").groupBy("hash").agg(
         F.min_by("start", "id").alias("start"), F.min("id").alias("id"))
     kept = first.groupBy("id").agg(F.collect_list("start").alias("first"))
 
     def remaining(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {"id": batch.column("id"), "n_words": [], "removed": [], "text": []}
-        for row_id, text, known, firsts in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "single", "first"))):
+        lists = (number_lists(batch.column(c)) for c in ("single", "first"))
+        for row_id, text, known, firsts in zip(batch.column("id"), batch.column("text").to_pylist(), *lists):
             found = Windows(text, window)
-            again = np.setdiff1d(found.shared(known), firsts or []) if row_id is not None else found.anchors[:0]
-            words, removed = found.without(again.astype(np.int64))
-            out["n_words"].append(len(found.words))
+            again = np.setdiff1d(found.shared(known), firsts) if row_id.is_valid else found.anchors[:0]
+            words, removed = found.without(again)
+            out["n_words"].append(len(found.hashes))
             out["removed"].append(removed)
-            out["text"].append(b" ".join(words).decode())
+            out["text"].append(words)
         return out
 
     return map_batches(marked.join(kept, "id", "left"), remaining,
