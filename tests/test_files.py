@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tripflow.sources.files import read_file
+from tripflow.sources.files import read_file, read_json
 
 
 def _write(name: str, text: str) -> str:
@@ -40,3 +40,10 @@ def test_csv_keeps_text(spark):
 def test_other_suffixes_refused_before_reading(spark, name):
     with pytest.raises(ValueError):
         read_file(spark, os.path.join(tempfile.gettempdir(), "does-not-exist", name))
+
+
+def test_json_lines_are_refused_rather_than_cut(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"a": 1}\n{"a": 2}\n{"a": 3}\n')
+    with pytest.raises(ValueError, match="a.json"):
+        read_json(spark, str(tmp_path / "a.json"))
+    assert read_json(spark, str(tmp_path / "a.json"), multi_line=False).count() == 3

@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 
 def read_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Rows of JSON files with inferred types; fails on malformed input."""
+    """Rows of JSON files with inferred types; fails on malformed input.
+
+    Spark's reader takes the first value of a file and leaves the rest, so a file
+    that goes on after its array or object, such as JSON Lines, is refused.
+    """
+    if multi_line:
+        texts = spark.read.text(path, wholetext=True)
+        # Wrapped in an array, one value and nothing else is an array of one value.
+        single = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+        if not texts.where(~F.coalesce(single, F.lit(False))).isEmpty():
+            raise ValueError(f"not one JSON value in each file: {path}")
     return spark.read.options(multiLine=multi_line, mode="FAILFAST").json(path)
 
 

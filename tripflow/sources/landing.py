@@ -14,7 +14,7 @@ Rules
 * A JSON body must be one top-level array of objects; an empty array gives no
   rows.  JSON Lines, truncated text and a bare object are malformed.
 * A CSV body has a header row; fields may be double-quoted and then hold
-  commas, line breaks and doubled quotes.  LF, CRLF and CR end lines, blank
+  commas, line breaks and doubled quotes.  LF and CRLF end lines, blank
   lines are skipped and a leading byte-order mark is dropped.  Fields are kept
   as written; an empty field is '' and a field missing from a short row is
   null.  When the header repeats a name the last such field wins.  A file with
@@ -50,14 +50,18 @@ TRIP_ROW_SCHEMA = (
 UNSUPPORTED = "unsupported_suffix"
 MALFORMED = "malformed"
 
-# One CSV record: runs of plain characters and quoted fields (which may span
-# lines), up to a line end.  Possessive quantifiers keep the regex engine from
-# backtracking or recursing per character on long records.
-_CSV_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+"?)*+)(?:\r\n|\n|\r|$)'
-# One field after its separator: a quoted field, or plain text up to the next
-# comma.  Records get a leading comma so that no match is ever empty (the
-# regex engine steps over a character after an empty match).
-_CSV_FIELD = r',("(?:[^"]++|"")*+"?|[^,]*+)'
+# One CSV field.  A quote opens a quoted part, which may span lines, only at the
+# field's start.  Possessive quantifiers keep the regex engine from backtracking
+# or recursing per character on long records.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# One record: fields up to a line end, LF or CRLF.
+_CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|$)"
+# One field after its separator.  Records get a leading comma so that no match is
+# ever empty (the regex engine steps over a character after an empty match).
+_CSV_FIELD = f",({_FIELD})"
+# The quoted part of a field, and what follows it.
+_CSV_QUOTED = r'^"((?:[^"]++|"")*+)"?+([\s\S]*)$'
+
 
 # Typed view of a JSON export object: fields Spark fills only from JSON numbers.
 _JSON_NUMBERS = "trip_id BIGINT, trip_distance DOUBLE, fare_amount DOUBLE, pickup_zip BIGINT, dropoff_zip BIGINT"
@@ -93,25 +97,28 @@ def classify(files: DataFrame) -> DataFrame:
 
 
 def _json_array(body: Column) -> Column:
-    """The top-level array of a JSON body as element texts, before the shape checks."""
-    return F.from_json(body, "array<string>")
+    """``struct<values, texts>`` of a body wrapped in an array of its own.
 
+    The wrapped body parses to exactly two arrays, the second one empty, if it is
+    one array and nothing else.  ``values`` tells objects from texts that look
+    like one; ``texts`` keeps numbers as they were written.
+    """
+    wrapped, strict = F.concat(F.lit("["), body, F.lit(",[]]")), {"allowSingleQuotes": "false"}
+    return F.struct(F.from_json(wrapped, "array<array<variant>>", strict).alias("values"),
+                    F.from_json(wrapped, "array<array<string>>", strict).alias("texts"))
 
-def _json_objects(body: Column, elements: Column) -> Column:
-    """``elements`` when the body is one array of objects and nothing else, else null."""
-    whole = body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
-    objects = F.forall(elements, lambda e: e.isNotNull() & e.startswith("{"))
-    return F.when(whole & objects, elements)
 
+def _json_objects(parsed: Column) -> Column:
+    """The objects of a body parsed by ``_json_array`` as JSON texts, null unless it is one array of objects."""
+    values = parsed["values"]
+    alone = (F.size(values) == 2) & (F.size(F.get(values, F.lit(1))) == 0)
+    objects = F.forall(F.get(values, F.lit(0)), lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    return F.when(alone & objects, F.get(parsed["texts"], F.lit(0)))
 
-def json_elements(body: Column) -> Column:
-    """The objects of a top-level JSON array as JSON texts; null when the body is not one.
 
-    ``from_json`` with an array-of-string schema rejects bare objects, JSON
-    Lines and truncated text; the checks add trailing garbage and non-object
-    elements.
-    """
-    return _json_objects(body, _json_array(body))
+def json_elements(body: Column) -> Column:
+    """The objects of a top-level JSON array as JSON texts; null when the body is not one."""
+    return _json_objects(_json_array(body))
 
 
 def json_records(files: DataFrame) -> DataFrame:
@@ -155,8 +162,8 @@ def _typed(parsed: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"', ""), r'"$', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = F.replace(F.regexp_extract(field, _CSV_QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, _CSV_QUOTED, 2))).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
@@ -239,13 +246,19 @@ def read_json_exports(files: DataFrame) -> DataFrame:
     records = json_records(files.where(file_format(F.col("path")) == "json")).select(
         "source_path", F.parse_json("record").alias("v")
     )
-    keyed = records.select(F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value"))
-    types = keyed.groupBy("key").agg(F.expr("schema_of_variant_agg(value)").alias("t")).orderBy("key").collect()
-    columns = [
-        F.try_variant_get("v", "$['" + row.key.replace("'", "\\'") + "']", _column_type(row.t)).alias(row.key)
-        for row in types
-    ]
-    return records.select("source_path", *columns)
+    cells = records.select("source_path", F.col("v").cast("map<string,variant>").alias("cells"))
+    types = cells.select(F.explode("cells").alias("key", "value")).groupBy("key").agg(
+        F.expr("schema_of_variant_agg(value)").alias("t")).orderBy("key").collect()
+    names = {"source_path"}
+    columns = []
+    for row in types:
+        # Column names ignore letter case, so a key that differs from an earlier one only in case gets a number.
+        name, number = row.key, 2
+        while name.lower() in names:
+            name, number = f"{row.key}_{number}", number + 1
+        names.add(name.lower())
+        columns.append(F.try_variant_get(F.col("cells")[row.key], "$", _column_type(row.t)).alias(name))
+    return cells.select("source_path", *columns)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -262,14 +275,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     scanned = spread(files).select(
         "path",
         fmt.alias("fmt"),
-        "body",
         F.when(fmt == "json", _json_array(F.col("body"))).alias("elements"),
         F.when(fmt == "csv", _csv_records(F.col("body"))).alias("records"),
     )
     staged = scanned.select(
         "path",
         "fmt",
-        _json_objects(F.col("body"), F.col("elements")).alias("json"),
+        _json_objects(F.col("elements")).alias("json"),
         F.when(F.col("records").isNotNull(), _csv_split(F.col("records"))).alias("csv"),
     )
     ok = F.when(F.col("fmt") == "json", F.col("json").isNotNull()).when(
@@ -287,8 +299,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """``(path, reason)`` for every file the ingest refuses."""
-    refused = F.when(F.col("reason").isNotNull(), F.array(F.struct("path", "reason")))
-    return parse_files(files).select(F.inline(refused))
+    return rejects_from_parsed(parse_files(files))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``(path, reason)`` of the refused files in the output of ``parse_files``."""
+    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(F.struct("path", "reason")))))
 
 
 def file_counts(files: DataFrame) -> DataFrame:
