@@ -141,7 +141,7 @@ def test_incremental_rerun_after_stop_does_not_double(spark, source):
     src, name = source
     dev = catalog.new_namespace(spark, "dev")
     pipeline.refresh(spark, pipeline.as_of(src, CUT), dev)
-    mark = tables.stored(spark, "_refresh_state", dev).select(F.unix_micros("high_water")).first()[0]
+    mark = tables.stored(spark, "_zone_loads", dev).select(F.unix_micros(F.max("high_water"))).first()[0]
     new_rows = spark.read.table(name).where(F.col("ingested_at") >= F.lit(CUT))
     tables.append_partition(new_rows, "trips", dev, "_load_id", f"after_{mark}")
     zones = _zones(pipeline.incremental_refresh(spark, name, dev))
@@ -202,3 +202,82 @@ def test_new_rows_bound_reaches_the_scan(spark, sf001):
     plan = pipeline.rows_after(trips, mark)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(ingested_at," in plan
     assert pipeline.rows_after(trips, None).count() == trips.count()
+
+
+def _check_against_full(spark, name, dev):
+    got = _zones(pipeline.incremental_refresh(spark, name, dev))
+    assert got == _zones(pipeline.refresh(spark, name, catalog.new_namespace(spark, "full")))
+    assert tables.stored(spark, "trips", dev).count() == spark.read.table(name).count()
+    assert pipeline.zones_audit(spark, dev).count() == 0
+
+
+def test_incremental_after_a_stop_before_the_zones_are_written(spark, source, monkeypatch):
+    src, name = source
+    dev = catalog.new_namespace(spark, "dev")
+    pipeline.refresh(spark, pipeline.as_of(src, CUT), dev)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "_store_zones", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.incremental_refresh(spark, name, dev)
+    _check_against_full(spark, name, dev)
+
+
+def test_incremental_after_a_selective_or_stopped_refresh(spark, source):
+    src, name = source
+    dev = catalog.new_namespace(spark, "dev")
+    pipeline.refresh(spark, pipeline.as_of(src, CUT), dev)
+    pipeline.refresh(spark, name, dev, only=["trips"])
+    assert {r.pickup_zip for r in pipeline.zones_audit(spark, dev).collect()} == {10, 12}
+    _check_against_full(spark, name, dev)
+
+
+def test_incremental_matches_columns_by_name_and_takes_late_ties(spark, source):
+    src, _ = source
+    dev, own = catalog.new_namespace(spark, "dev"), catalog.new_namespace(spark, "src")
+    pipeline.refresh(spark, src, dev)
+    last = src.orderBy(F.desc("ingested_at")).limit(1)
+    for fare in (100.0, 50.0):
+        late = last.withColumn("fare_amount", F.lit(fare))
+        src = src.unionByName(late).unionByName(late).select(*reversed(src.columns))
+        tables.materialize(src, "taxi_trips", own)
+        _check_against_full(spark, f"spark_catalog.{own}.taxi_trips", dev)
+
+
+def test_added_table_is_refreshed_selected_and_kept_after_a_failure(spark, source):
+    src, name = source
+    dev = catalog.new_namespace(spark, "dev")
+    count = {"zone_count": lambda s: s.read.table("zones").agg(F.count("*").alias("n"))}
+    n = lambda: tables.stored(spark, "zone_count", dev).first().n
+    pipeline.refresh(spark, pipeline.as_of(src, CUT), dev, added=count)
+    assert n() == 3
+    pipeline.refresh(spark, name, dev)
+    assert n() == 3
+    broken = {"zone_count": lambda s: s.range(1).select(F.raise_error(F.lit("write fails")).cast("long").alias("n"))}
+    with pytest.raises(Exception, match="write fails"):
+        pipeline.refresh(spark, name, dev, only=["zone_count"], added=broken)
+    assert n() == 3
+    pipeline.refresh(spark, name, dev, only=["zone_count"], added=count)
+    assert n() == 4
+    with pytest.raises(ValueError):
+        pipeline.refresh(spark, name, dev, added={"trips": count["zone_count"]})
+
+
+def test_daily_replacement_keeps_two_copies(spark):
+    schema = catalog.new_namespace(spark, "days")
+    for day in range(5):
+        tables.materialize(spark.range(day), "t", schema)
+    kept = [t.tableName for t in spark.sql(f"SHOW TABLES IN {schema}").collect()]
+    assert sorted(kept) == ["t", "t__va", "t__vb"] and tables.stored(spark, "t", schema).count() == 4
+
+
+def test_job_refreshes_even_when_the_preview_fails(spark, source):
+    _, name = source
+    dev = catalog.new_namespace(spark, "dev")
+
+    def show(df, n):
+        if n == 5:
+            raise RuntimeError("preview fails")
+
+    with pytest.raises(RuntimeError, match="preview fails"):
+        run_job(spark, "spark_catalog", dev, source=name, show=show)
+    assert tables.stored(spark, "zones", dev).count() == 4

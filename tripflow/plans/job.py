@@ -84,7 +84,7 @@ def run_job(
     """Run the three tasks in dependency order; return the stored zones.
 
     ``show`` receives each preview and its row count (default: ``DataFrame.show``).
-    A failing task stops every task that waits for it, and the error is raised.
+    A failing task stops only the tasks that wait for it; then the first error is raised.
     The caller's namespace is restored afterwards.
     """
     show = show or (lambda df, n: df.show(n))
@@ -97,9 +97,15 @@ def run_job(
             "pipeline": lambda: refresh(spark, source, schema, catalog),
         }
         done: set[str] = set()
+        errors: list[Exception] = []
         for task, needs in TASKS.items():
             if not all(n in done for n in needs):
                 continue
-            steps[task]()
-            done.add(task)
+            try:
+                steps[task]()
+                done.add(task)
+            except Exception as error:
+                errors.append(error)
+        if errors:
+            raise errors[0]
     return spark.read.table(f"`{catalog}`.`{schema}`.`zones`")

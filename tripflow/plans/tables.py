@@ -1,28 +1,25 @@
 """Stored tables that are replaced safely.
 
 A plain overwrite of a Parquet table deletes the old files before the new ones
-are complete, so a failed write leaves no table.  Instead each write goes to a
-new version table ``<name>__v<id>`` and only then is the view ``<name>``
-pointed at it.  Readers of the name see the old version until the new one is
-complete; after a failure the old version stays in place.  The previous version
-is kept so that DataFrames opened before the swap stay readable, and older
-versions written by this process are dropped.
+are complete, so a failed write leaves no table.  Instead the view ``<name>``
+reads one of two tables, ``<name>__va`` and ``<name>__vb``.  Each write replaces
+the one that the view does not read, and only then is the view pointed at it.
+Readers of the name see the old contents until the new ones are complete, and
+after a failure the old ones stay in place.  DataFrames opened before a write
+stay readable until the next one, and a table that is replaced every day never
+takes more room than two copies.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans.catalog import SESSION_CATALOG, qualified, validate_name
 from tripflow.session import run_id
 
-# View property that names the version table the view reads.
+# View properties: the table that the view reads, and an id of the write that filled it.
 _VERSION_KEY = "tripflow.version"
-
-_lock = threading.Lock()
-_written: dict[str, list[str]] = {}
+_WRITE_KEY = "tripflow.write"
 
 
 def materialize(
@@ -30,53 +27,50 @@ def materialize(
     name: str,
     schema: str,
     catalog: str = SESSION_CATALOG,
-    version: str | None = None,
     partition_by: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``catalog.schema.name``, replacing earlier contents.
 
-    ``version`` names the version table; a streaming sink passes its batch id so
-    that a retried batch rewrites the same version instead of adding another.
-    With ``partition_by`` the version table is partitioned by that column and
-    the view leaves it out, so later loads can add partitions (see
-    ``append_partition``).  Returns the stored table read back by name.
+    With ``partition_by`` the table is partitioned by that column and the view
+    leaves it out, so later loads can add partitions (see ``append_partition``).
+    Returns the stored table read back by name.
     """
     spark = df.sparkSession
     validate_name(name, "table")
-    version = validate_name(version or run_id(), "version")
-    target = qualified(catalog, schema, f"{name}__v{version}")
-    writer = df.write.mode("overwrite").format("parquet")
+    view = qualified(catalog, schema, name)
+    current = _property(spark, view, _VERSION_KEY) if spark.catalog.tableExists(view) else None
+    version = f"{name}__vb" if current == qualified(catalog, schema, f"{name}__va") else f"{name}__va"
+    target = qualified(catalog, schema, version)
+    folder = spark.sql(f"DESCRIBE SCHEMA `{catalog}`.`{schema}`").where("info_name = 'Location'").first().info_value
+    # With its path given, a table whose last write was cut off can be written again.
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{folder.rstrip('/')}/{version}")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(target)
-    view = qualified(catalog, schema, name)
     columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{target}') "
+        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{target}', '{_WRITE_KEY}' = '{run_id()}') "
         f"AS SELECT {columns} FROM {target}"
     )
-    _forget_old_versions(spark, view, target)
     return spark.read.table(view)
 
 
-def _forget_old_versions(spark: SparkSession, view: str, current: str) -> None:
-    with _lock:
-        versions = _written.setdefault(view, [])
-        if current in versions:
-            versions.remove(current)
-        versions.append(current)
-        stale, keep = versions[:-2], versions[-2:]
-        _written[view] = keep
-    for old in stale:
-        spark.sql(f"DROP TABLE IF EXISTS {old}")
+def _property(spark: SparkSession, view: str, key: str) -> str | None:
+    row = spark.sql(f"SHOW TBLPROPERTIES {view} ('{key}')").first()
+    return None if row is None or "does not have property" in row.value else row.value
+
+
+def last_write(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> str | None:
+    """An id of the write that last replaced a stored table; added partitions do not change it."""
+    return _property(spark, qualified(catalog, schema, name), _WRITE_KEY)
 
 
 def current_version(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> str:
     """The version table the view ``name`` reads from."""
-    row = spark.sql(f"SHOW TBLPROPERTIES {qualified(catalog, schema, name)} ('{_VERSION_KEY}')").first()
-    if row is None or "does not have property" in row.value:
+    version = _property(spark, qualified(catalog, schema, name), _VERSION_KEY)
+    if version is None:
         raise ValueError(f"{catalog}.{schema}.{name} is not a stored table")
-    return row.value
+    return version
 
 
 def append_partition(df: DataFrame, name: str, schema: str, partition_by: str, value: str,
@@ -93,7 +87,8 @@ def append_partition(df: DataFrame, name: str, schema: str, partition_by: str, v
     temp = f"_append_{run_id()}"
     df.createOrReplaceTempView(temp)
     try:
-        columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
+        # Columns are matched by name: the statement itself goes by position.
+        columns = ", ".join(f"`{c}`" for c in spark.read.table(target).columns if c != partition_by)
         spark.sql(
             f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition_by}` = '{value}') "
             f"SELECT {columns} FROM {temp}"
