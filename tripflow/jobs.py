@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import aggregates as agg
 from tripflow.operators.backfill import daily_zone_totals
 from tripflow.operators.dedupe import resent_files
-from tripflow.operators import quality
+from tripflow.operators import history, quality
 from tripflow.operators.lookup import unlisted_pickup_zips as unlisted
 from tripflow.operators.lookup import zone_totals_by_borough as by_borough
 from tripflow.operators.lookup import zone_totals_named as named
@@ -64,13 +64,14 @@ def ingest_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landing(spark: SparkSession, files: DataFrame, schema: str, catalog: str = SESSION_CATALOG) -> DataFrame:
     """Parse landing files once; store typed rows and quarantine refused files.
 
-    The parse is checkpointed so that both outputs come from one pass over the
-    file bodies.  Returns the stored typed rows.
+    The parse is kept while both outputs are written, so they come from one pass
+    over the file bodies.  Returns the stored typed rows.
     """
-    parsed = landing.parse_files(files).select("path", "fmt", "reason", "json", "csv")
-    parsed = parsed.checkpoint(eager=True)
-    materialize(parsed.where(F.col("reason").isNotNull()).select("path", "reason"), "landing_rejects", schema, catalog)
-    return materialize(landing.rows_from_parsed(parsed), "landed_trips", schema, catalog)
+    parsed = landing.parse_files(files).persist()
+    materialize(landing.rejects_from_parsed(parsed), "landing_rejects", schema, catalog)
+    rows = materialize(landing.rows_from_parsed(parsed), "landed_trips", schema, catalog)
+    parsed.unpersist()
+    return rows
 
 
 def ingest_landing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +210,21 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(merge_latest(current, log), "latest_trips", schema)
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip with the span in which it was current."""
+    return history.version_history(_trips(spark, data_dir))
+
+
+def daily_fare_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup day's trips and fare total as known at the end of every later day."""
+    return history.fare_restatements(_trips(spark, data_dir))
+
+
+def peak_trips_underway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips underway at one moment and when that was first so."""
+    return history.peak_underway(_trips(spark, data_dir))
+
+
 # ------------------------------------------------------------ stored tables
 
 
