@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows whose results a worker holds at once.
+_STEP_ROWS = 1000
+
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``step`` to each Arrow batch of ``df``; it returns the output columns by name."""
+    """Apply ``step`` to the rows of ``df``, some at a time; it returns the output columns by name."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch), schema=arrow_schema)
+            for start in range(0, batch.num_rows, _STEP_ROWS):
+                yield pa.RecordBatch.from_pydict(step(batch.slice(start, _STEP_ROWS)), schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 

@@ -31,8 +31,8 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 #: No piece reaches over the end of a word, so words are looked up first: a word with the space before it, or white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Encoded words that a worker remembers before it starts anew, and the longest word it remembers.
-_REMEMBERED, _REMEMBERED_CHARS = 500_000, 64
+#: Encoded words, and pairs of tokens, that a worker remembers before it starts anew, and the longest word it remembers.
+_REMEMBERED, _REMEMBERED_CHARS = 250_000, 64
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -93,7 +93,7 @@ class BytePairCodec:
         pair = (left, right)
         known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) > 4 * _REMEMBERED:
+            if len(self.pairs) >= _REMEMBERED:
                 self.pairs.clear()
             known = self.pairs[pair] = self._compatible(left, right)
         return known
