@@ -31,8 +31,10 @@ WINDOW = (-2, -1, 1, 2)
 #: Training rounds.  Each covers its own part of the corpus, and together they cover all of it once.
 ROUNDS = 2
 LEARNING_RATE = 0.3
-_STEP_WORDS, _PIECE_WORDS = 2048, 1 << 16
+#: Positions that the network looks at together, few enough for their scores to stay in a processor's cache.
+_STEP_WORDS = 2048
 _MODELS_PER_SUM = 64
+_ONES = np.ones(GROUPS, dtype=np.float32)
 
 
 @dataclass
@@ -71,34 +73,63 @@ class WindowNetwork:
         self.words, self.weights = words, weights.astype(np.float32)
         parts = np.split(self.weights, np.cumsum(sizes)[:-1])
         self.embed, self.out, self.bias = (p.reshape(s) for p, s in zip(parts, self.shapes))
+        self._room = np.empty((_STEP_WORDS, GROUPS), dtype=np.float32)
 
     def around(self, numbers: np.ndarray) -> np.ndarray:
         """For every position, the rows of ``embed`` for the words around it; the word itself is hidden."""
         reach = max(map(abs, WINDOW))
-        padded = np.pad(numbers, reach)
-        return np.stack([padded[reach + at : reach + at + len(numbers)] + i * self.words for i, at in enumerate(WINDOW)], axis=1)
+        padded = np.zeros(len(numbers) + 2 * reach, dtype=np.int64)
+        padded[reach : reach + len(numbers)] = numbers
+        rows = np.empty((len(WINDOW), len(numbers)), dtype=np.int64)
+        for i, at in enumerate(WINDOW):
+            np.add(padded[reach + at : reach + at + len(numbers)], i * self.words, out=rows[i])
+        return rows.T
+
+    def _scores(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer and the score of every group, at most 0, for up to ``_STEP_WORDS`` positions.
+
+        The scores are held in memory that the next call uses again.
+        """
+        hidden = self.embed.take(around[:, 0], axis=0)
+        for i in range(1, len(WINDOW)):
+            hidden += self.embed.take(around[:, i], axis=0)
+        np.tanh(hidden, out=hidden)
+        scores = np.matmul(hidden, self.out, out=self._room[: len(hidden)])
+        scores += self.bias
+        scores -= scores.max(axis=1, keepdims=True)
+        return hidden, scores
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the log-probability of every group."""
-        hidden = np.tanh(sum(self.embed[around[:, i]] for i in range(len(WINDOW))))
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
+        hidden, scores = self._scores(around)
         return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
+    def log_probability(self, around: np.ndarray, groups: np.ndarray) -> float:
+        """The sum of the log-probabilities of one group at each position."""
+        total = 0.0
+        for start in range(0, len(groups), _STEP_WORDS):
+            chosen = groups[start : start + _STEP_WORDS]
+            scores = self._scores(around[start : start + _STEP_WORDS])[1]
+            total += float(scores[np.arange(len(chosen)), chosen].sum(dtype=np.float64))
+            total -= float(np.log(np.exp(scores, out=scores) @ _ONES).sum(dtype=np.float64))
+        return total
+
     def train(self, around: np.ndarray, groups: np.ndarray) -> None:
         """One step of gradient descent on the mean loss of some positions."""
-        hidden, logs = self.forward(around)
-        error = np.exp(logs)
-        error[np.arange(len(groups)), groups] -= 1
-        error *= LEARNING_RATE / len(groups)
+        hidden, error = self._scores(around)
+        step = np.float32(LEARNING_RATE / len(groups))
+        np.exp(error, out=error)
+        error *= (step / (error @ _ONES))[:, None]
+        error[np.arange(len(groups)), groups] -= step
         back = (error @ self.out.T) * (1 - hidden**2)
         self.out -= hidden.T @ error
         self.bias -= error.sum(axis=0)
-        rows = around.ravel()
+        rows = around.T.ravel().astype(np.min_scalar_type(len(self.embed)))
         order = np.argsort(rows, kind="stable")
-        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        rows = rows[order]
+        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         # A word's own share of a step is small, so its row moves by the sum over its uses, scaled up.
-        self.embed[rows[order][starts]] -= 8 * np.add.reduceat(back[order // len(WINDOW)], starts)
+        self.embed[rows[starts]] -= 8 * np.add.reduceat(back.take(order % len(groups), axis=0), starts)
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -172,12 +203,8 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
 def log_likelihood(text: str | None, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
     """The number of words of a whole text, and the sum of their log-probabilities given the words around each."""
     numbers = vocabulary.numbers(text)
-    around, groups, total = network.around(numbers), vocabulary.group[numbers], 0.0
-    for start in range(0, len(numbers), _PIECE_WORDS):
-        end = start + _PIECE_WORDS
-        logs = network.forward(around[start:end])[1]
-        total += float(logs[np.arange(len(logs)), groups[start:end]].sum(dtype=np.float64) + vocabulary.within[numbers[start:end]].sum())
-    return len(numbers), total
+    chosen = network.log_probability(network.around(numbers), vocabulary.group[numbers])
+    return len(numbers), chosen + float(vocabulary.within[numbers].sum())
 
 
 @functools.lru_cache(maxsize=1)
