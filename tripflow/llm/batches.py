@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,6 +15,20 @@ from pyspark.sql.types import StructType
 
 #: Rows whose results a worker holds at once.
 _STEP_ROWS = 1000
+#: What this Python worker made last, by what it was made with and from.
+_made: dict[tuple[Broadcast, Callable | None], Any] = {}
+
+
+def make_once(shared: Broadcast, make: Callable[[Any], Any] | None = None) -> Any:
+    """A broadcast value, or what ``make`` gives for it, made once in a Python worker.
+
+    Spark uses a worker again for later stages, so it holds only the latest:
+    the models of all stages together would not fit beside an executor's heap.
+    """
+    if (shared, make) not in _made:
+        _made.clear()
+        _made[shared, make] = make(shared.value) if make else shared.value
+    return _made[shared, make]
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:

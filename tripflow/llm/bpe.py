@@ -8,7 +8,6 @@ time in proportion to the text.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches, number_lists
+from tripflow.llm.batches import make_once, map_batches, number_lists
 from tripflow.sources.tables import read_data_table
 
 #: Where the vocabulary splits a text before merging: contractions, letters, digits, other signs, white space.
@@ -46,23 +45,43 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairCodec:
-    """Encoder and decoder for a byte-level BPE vocabulary in the tokenizers library's JSON format."""
+class TokenBytes:
+    """The bytes of every token of a vocabulary in the tokenizers library's JSON format, which is all that decoding needs."""
 
     def __init__(self, definition: str):
-        spec = json.loads(definition)
+        self._read(json.loads(definition))
+
+    def _read(self, spec: dict) -> dict[int, bytes]:
+        """Lay out the bytes of all tokens and return those of the ordinary ones."""
         byte_of = _byte_of_char()
-        ids = spec["model"]["vocab"]
+        ordinary = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        table = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
-        ordinary = dict(table)
-        table |= {i: token.encode() for token, i in self.special.items()}
-        self.bytes_of = [table.get(i, b"") for i in range(max(table) + 1)]
-        self.size = [len(b) for b in self.bytes_of]
+        table = ordinary | {i: token.encode() for token, i in self.special.items()}
+        bytes_of = [table.get(i, b"") for i in range(max(table) + 1)]
+        self.size = [len(b) for b in bytes_of]
+        self.offsets = np.array([0, *accumulate(self.size)], dtype=np.int64)
+        self.blob = np.frombuffer(b"".join(bytes_of), dtype=np.uint8)
+        return ordinary
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+        starts = self.offsets[ids]
+        sizes = self.offsets[ids + 1] - starts
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.blob[np.repeat(starts - ends + sizes, sizes) + np.arange(total)].tobytes().decode("utf-8", "replace")
+
+
+class BytePairCodec(TokenBytes):
+    """Encoder and decoder for a byte-level BPE vocabulary."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        ordinary, ids = self._read(spec), spec["model"]["vocab"]
 
         #: The two tokens that a token was merged from, and its place in the order of merges (-1: a single byte).
         self.parts: dict[int, tuple[int, int]] = {}
-        self.order = [-1] * len(self.bytes_of)
+        self.order = [-1] * len(self.size)
         self.merged: dict[tuple[int, int], int] = {}
         for order, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
@@ -77,13 +96,11 @@ class BytePairCodec:
             self.longest.add_word(token_bytes.decode("latin-1"), i)
         self.longest.make_automaton()
         #: The longest token that is a proper prefix of a token.
-        self.shorter = [-1] * len(self.bytes_of)
+        self.shorter = [-1] * len(self.size)
         for token_bytes, i in reachable.items():
             self.shorter[i] = next((reachable[token_bytes[:n]] for n in range(len(token_bytes) - 1, 0, -1)
                                     if token_bytes[:n] in reachable), -1)
 
-        self.offsets = np.array([0, *accumulate(self.size)], dtype=np.int64)
-        self.blob = np.frombuffer(b"".join(self.bytes_of), dtype=np.uint8)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -161,20 +178,6 @@ class BytePairCodec:
             self.known[word] = ids
         return ids
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-        starts = self.offsets[ids]
-        sizes = self.offsets[ids + 1] - starts
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.blob[np.repeat(starts - ends + sizes, sizes) + np.arange(total)].tobytes().decode("utf-8", "replace")
-
-
-@functools.lru_cache(maxsize=1)
-def _codec(shared) -> BytePairCodec:
-    """The codec of a broadcast vocabulary, built once in each Python worker."""
-    return BytePairCodec(shared.value)
-
 
 def _share(spark: SparkSession, vocabulary: str):
     """Broadcast a vocabulary file; its size depends on the tokenizer only."""
@@ -191,7 +194,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
-        codec = _codec(shared)
+        codec = make_once(shared, BytePairCodec)
         return {"id": batch.column("id"), "ids": _lists([codec.encode(t) for t in batch.column("text").to_pylist()])}
 
     return map_batches(docs, step, f"id {docs.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
@@ -207,8 +210,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_c
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*kept).schema]
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
-        codec = _codec(shared)
-        texts = [codec.decode(ids) for ids in number_lists(batch.column(ids_col))]
+        tokens = make_once(shared, TokenBytes)
+        texts = [tokens.decode(ids) for ids in number_lists(batch.column(ids_col))]
         return {c: batch.column(c) for c in kept} | {text_col: texts}
 
     return map_batches(encoded.select(*kept), step, ", ".join([*fields, f"`{text_col}` string"]))

@@ -6,7 +6,6 @@ scanned once for all of them.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterable
 
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches
+from tripflow.llm.batches import make_once, map_batches
 from tripflow.sources.tables import read_data_table
 
 WINDOW_WORDS = 10
@@ -77,17 +76,16 @@ class ItemScanner:
         return len(words), [{"word": w, "start": spans[w][0], "end": spans[w][1]} for w in sorted(hits)], sorted(items)
 
 
-@functools.lru_cache(maxsize=1)
-def _scanner(shared) -> ItemScanner:
-    """The scanner for broadcast items, built once in each Python worker."""
-    return ItemScanner(*shared.value)
+def _scanner(shared: tuple[list[tuple[str | None, str]], int]) -> ItemScanner:
+    return ItemScanner(*shared)
 
 
 def _scan(docs: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((items, window))
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
-        found = [_scanner(shared).scan(t) for t in batch.column("text").to_pylist()]
+        scanner = make_once(shared, _scanner)
+        found = [scanner.scan(t) for t in batch.column("text").to_pylist()]
         return {"id": batch.column("id"), "n_words": [f[0] for f in found], "hits": [f[1] for f in found],
                 "items": [f[2] for f in found]}
 

@@ -6,7 +6,6 @@ A text is assigned to the language whose tree encodes it in the fewest bits.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches
+from tripflow.llm.batches import make_once, map_batches
 from tripflow.sources.tables import read_data_table
 
 #: Bytes of context that a tree looks back on.
@@ -171,11 +170,6 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return ContextTrees(languages, *(counted[c].to_numpy(dtype=np.int64) for c in ("gram", "lang", "n")))
 
 
-@functools.lru_cache(maxsize=1)
-def _trees(shared) -> ContextTrees:
-    return shared.value
-
-
 def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id of every row, ``lang_pred`` and ``score``, from the whole text alone.
 
@@ -186,7 +180,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
-        found = [_trees(shared).predict(t) for t in batch.column("text").to_pylist()]
+        known = make_once(shared)
+        found = [known.predict(t) for t in batch.column("text").to_pylist()]
         return {"id": batch.column("id"), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
     return map_batches(docs, step, f"id {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double"

@@ -6,7 +6,6 @@ of the conditional log-probabilities tells how usual a text is for the corpus.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_batches
+from tripflow.llm.batches import make_once, map_batches
 from tripflow.session import ensure_checkpoint_dir
 from tripflow.sources.tables import read_data_table
 
@@ -207,9 +206,8 @@ def log_likelihood(text: str | None, vocabulary: Vocabulary, network: WindowNetw
     return len(numbers), chosen + float(vocabulary.within[numbers].sum())
 
 
-@functools.lru_cache(maxsize=1)
-def _scorer(shared) -> tuple[Vocabulary, WindowNetwork]:
-    vocabulary, weights = shared.value
+def _scorer(shared: tuple[Vocabulary, np.ndarray]) -> tuple[Vocabulary, WindowNetwork]:
+    vocabulary, weights = shared
     return vocabulary, WindowNetwork(len(vocabulary.group), weights)
 
 
@@ -224,7 +222,8 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
-        found = [log_likelihood(t, *_scorer(shared)) for t in batch.column("text").to_pylist()]
+        model = make_once(shared, _scorer)
+        found = [log_likelihood(t, *model) for t in batch.column("text").to_pylist()]
         return {"id": batch.column("id"), "n_words": [f[0] for f in found], "log_likelihood": [f[1] for f in found]}
 
     scored = map_batches(docs, step, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double")
