@@ -6,10 +6,11 @@ of the conditional log-probabilities tells how usual a text is for the corpus.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tripflow.sources.tables import read_data_table
 
 #: Most frequent words that the network tells apart; all others are one rare word to it.
 VOCABULARY = 4096
+#: Most rare words whose counts are sent to every task; the counts of all others stay in a table and are joined.
+COMMON_WORDS = 1 << 17
 #: Groups of words that the network chooses between; within a group, words are as likely as they are frequent.
 GROUPS = 64
 HIDDEN = 16
@@ -38,14 +41,25 @@ _ONES = np.ones(GROUPS, dtype=np.float32)
 
 @dataclass
 class Vocabulary:
-    """Word numbers by frequency (0 is outside the text, 1 a rare word), their groups and in-group log-probabilities."""
+    """Word numbers by frequency (0 is outside the text, 1 a rare word), their groups and in-group log-probabilities.
+
+    ``within`` goes on after the words that have groups: ``common`` numbers these and the rare words whose counts are in
+    memory.  A word in neither is taken for one seen once; if it was seen n times, log n is added from ``counts``, a
+    table of ``word`` and ``n``.
+    """
 
     number: dict[bytes, int]
     group: np.ndarray
     within: np.ndarray
+    common: dict[bytes, int] = field(default_factory=dict)
+    counts: DataFrame | None = None
+
+    def __getstate__(self) -> dict:
+        """What tasks get: all but the table."""
+        return self.__dict__ | {"counts": None}
 
     @classmethod
-    def of(cls, frequent: list[tuple[str, int]], rare_words: int, rare_total: int) -> Vocabulary:
+    def of(cls, frequent: list[tuple[str, int]], rare_total: int) -> Vocabulary:
         counts = np.array([0, rare_total, *(n for _, n in frequent)], dtype=float)
         # Frequent words fill the groups from 1 on with about equal shares of the text; rare words are group 0.
         share = np.cumsum(counts[2:]) / max(1, counts[2:].sum())
@@ -53,7 +67,7 @@ class Vocabulary:
         total = np.bincount(group, counts, GROUPS)
         with np.errstate(divide="ignore"):
             within = np.log(counts) - np.log(np.maximum(total[group], 1))
-        within[:2] = -math.log(max(1, rare_words))
+        within[:2] = -math.log(max(1, rare_total))
         return cls({w.encode(): i + 2 for i, (w, _) in enumerate(frequent)}, group, within)
 
     def numbers(self, text: str | None) -> np.ndarray:
@@ -144,13 +158,23 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> Vocabulary:
-    """The ``size`` most frequent words, from counts over all texts."""
+def learn_vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY, common: int = COMMON_WORDS) -> Vocabulary:
+    """The ``size`` most frequent words and the counts of all others, up to ``common`` of them in memory."""
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_words(docs, text_col).checkpoint()
     frequent = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
-    words, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    return Vocabulary.of(frequent, words - len(frequent), total - sum(n for _, n in frequent))
+    words_by_count = sorted(counts.groupBy("n").agg(F.count(F.lit(1))).collect(), reverse=True)
+    vocabulary = Vocabulary.of(frequent, sum(n * words for n, words in words_by_count) - sum(n for _, n in frequent))
+    # Words seen at least so often fit in memory; a bound on the count needs no sorting of all words.
+    sums = itertools.accumulate(words for _, words in words_by_count)
+    least = min((n for (n, _), words in zip(words_by_count, sums) if n > 1 and words <= len(frequent) + common), default=math.inf)
+    # Frequent words come first, so that those looked up most lie close together in memory.
+    in_memory = sorted(counts.filter(F.col("n") >= least).collect(), key=lambda r: -r.n) if least < math.inf else []
+    rare = [(w, n) for word, n in in_memory if (w := word.encode()) not in vocabulary.number]
+    vocabulary.common = vocabulary.number | {w: i for i, (w, _) in enumerate(rare, len(vocabulary.group))}
+    vocabulary.within = np.concatenate([vocabulary.within, vocabulary.within[1] + np.log([n for _, n in rare])])
+    vocabulary.counts = counts.filter((F.col("n") > 1) & (F.col("n") < least))
+    return vocabulary
 
 
 def _weighted_sum(models: DataFrame) -> tuple[np.ndarray, float] | None:
@@ -199,11 +223,23 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
     return network
 
 
+def _likelihood_in_memory(text: str | None, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float, list[bytes]]:
+    """As ``log_likelihood``, with the words that are not in memory, which are taken for words seen once."""
+    words, common = (text or "").encode().split(), vocabulary.common
+    numbers = np.array([common.get(w, 1) for w in words], dtype=np.int64)
+    total = float(vocabulary.within[numbers].sum())
+    others = [words[i] for i in np.flatnonzero(numbers == 1).tolist()]
+    numbers[numbers >= len(vocabulary.group)] = 1
+    return len(numbers), total + network.log_probability(network.around(numbers), vocabulary.group[numbers]), others
+
+
 def log_likelihood(text: str | None, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
     """The number of words of a whole text, and the sum of their log-probabilities given the words around each."""
-    numbers = vocabulary.numbers(text)
-    chosen = network.log_probability(network.around(numbers), vocabulary.group[numbers])
-    return len(numbers), chosen + float(vocabulary.within[numbers].sum())
+    words, total, others = _likelihood_in_memory(text, vocabulary, network)
+    if others and vocabulary.counts is not None:
+        seen = Counter(w.decode() for w in others)
+        total += sum(seen[r.word] * math.log(r.n) for r in vocabulary.counts.filter(F.col("word").isin(list(seen))).collect())
+    return words, total
 
 
 def _scorer(shared: tuple[Vocabulary, np.ndarray]) -> tuple[Vocabulary, WindowNetwork]:
@@ -214,20 +250,29 @@ def _scorer(shared: tuple[Vocabulary, np.ndarray]) -> tuple[Vocabulary, WindowNe
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id of every row, ``n_words``, ``log_likelihood`` and ``per_word``, its mean.
 
-    Null and empty texts have no words, log-likelihood 0 and a null mean.
+    A word that was never counted is as likely as one seen once.  Null and
+    empty texts have no words, log-likelihood 0 and a null mean.
     Repeated rows and null ids are scored like any other, and other columns are
     not returned.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
         model = make_once(shared, _scorer)
-        found = [log_likelihood(t, *model) for t in batch.column("text").to_pylist()]
-        return {"id": batch.column("id"), "n_words": [f[0] for f in found], "log_likelihood": [f[1] for f in found]}
-
-    scored = map_batches(docs, step, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words")).withColumnRenamed("id", id_col)
+        found = [_likelihood_in_memory(t, *model) for t in batch.column("text").to_pylist()]
+        return {"id": batch.column("id"), "n_words": [f[0] for f in found], "log_likelihood": [f[1] for f in found],
+                "others": [b" ".join(f[2]).decode() or None for f in found]}
+
+    scored = map_batches(docs, step, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double, others string")
+    # The rows are stored before their numbers are used twice, since ids may repeat.
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    others = scored.select("row", F.explode(F.split("others", " ")).alias("word"))
+    more = others.join(vocabulary.counts, "word").groupBy("row").agg(F.sum(F.ln("n")).alias("more"))
+    total = F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("per_word"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
