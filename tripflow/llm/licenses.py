@@ -91,6 +91,20 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
 permissions and limitations under the License.""",
 }
 
+#: Lines that licence files have above the copyright line, each also found with "The" before it.
+TITLES = {
+    "MIT": ["MIT License", "MIT License (MIT)", "MIT", "Expat License", "MIT/Expat License", "MIT (Expat) License"],
+    "ISC": ["ISC License", "ISC License (ISC)", "ISC License (ISCL)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)",
+             "Zero-Clause BSD (0BSD)", "BSD 0-Clause License", "0BSD License", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "2-Clause BSD License", "Simplified BSD License",
+                     "FreeBSD License", "BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License", "Revised BSD License", "BSD License", "BSD-3-Clause"],
+    "Zlib": ["zlib License", "zlib/libpng License", "zlib License (Zlib)", "zlib"],
+    "Apache-2.0 notice": ["Apache License 2.0", "Apache License, Version 2.0"],
+}
+
 
 def canonical_text(text: str | Column) -> Column:
     """A text without case, punctuation, copyright lines, line breaks and differences of spelling."""
@@ -106,8 +120,9 @@ def canonical_text(text: str | Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The packaged licences, as ``license_id`` and ``text``."""
-    return spark.createDataFrame(list(KNOWN_LICENSES.items()), "license_id string, text string")
+    """The packaged licences with and without their usual titles, as ``license_id`` and ``text``."""
+    titled = [(name, f"{the}{title}\n{KNOWN_LICENSES[name]}") for name, titles in TITLES.items() for title in titles for the in ("", "The ")]
+    return spark.createDataFrame([*KNOWN_LICENSES.items(), *titled], "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
