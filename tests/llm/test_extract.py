@@ -75,6 +75,17 @@ def test_text_that_stays_the_same_on_a_host_is_template(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_paragraphs_of_an_article_with_many_copies_are_kept(spark):
+    page = lambda i, name, n: (f"<html><body><nav>Menu {i}</nav><div class='ad'>Offer {i}</div><script>n={i}</script><div>Example Daily</div>"
+                               f"<article>{''.join(f'<p>{name} {k}</p>' for k in range(n))}</article></body></html>")
+    # Several hosts, since the page that a host's others are aligned with may be short or long.
+    rows = [(i, f"http://{i % 6}.example.org/{i}", page(i, "Copied", 30), "x") for i in range(72)]
+    rows += [(i, f"http://{i % 6}.example.org/{i}", page(i, f"Story {i}", 5), "x") for i in range(72, 144)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert {texts[i] for i in range(72)} == {"\n".join(f"Copied {k}" for k in range(30))}
+    assert texts[100] == "\n".join(f"Story 100 {k}" for k in range(5))
+
+
 def test_pages_table_gives_each_article(spark, sf001):
     import html
 

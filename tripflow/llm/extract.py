@@ -108,6 +108,14 @@ def align(page: Node, model: Node) -> None:
                 todo.append((x[i], y[j]))
 
 
+def _marked_part(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The blocks of the article if the page marks one, or else of its main part, or else all, without furniture."""
+    blocks = [(node, text) for node, text in blocks if not node.furniture]
+    marked = {node.landmark for node, _ in blocks}
+    wanted = "article" if "article" in marked else "main" if "main" in marked else ""
+    return [(node, text) for node, text in blocks if node.landmark == wanted]
+
+
 def main_text(page: str | None, outline: str | None = None, template: list[int] | None = None) -> str:
     """The main text of a page: its blocks in page order, one on each line.
 
@@ -116,14 +124,12 @@ def main_text(page: str | None, outline: str | None = None, template: list[int]
     If the page marks an article, or else a main part, only that is read.
     """
     root, blocks = read_page(page or "")
-    blocks = [(node, text) for node, text in blocks if not node.furniture]
-    marked = {node.landmark for node, _ in blocks}
-    wanted = "article" if "article" in marked else "main" if "main" in marked else ""
+    blocks = _marked_part(blocks)
     if template:
         align(root, _read_outline(outline))
         constant = set(template)
         blocks = [(node, text) for node, text in blocks if node.place not in constant]
-    return "\n".join(text for node, text in blocks if node.landmark == wanted)
+    return "\n".join(text for _, text in blocks)
 
 
 def host_of(url: str | Column) -> Column:
@@ -143,7 +149,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.  All pages of a host are aligned with the
     one page, each in its own task, and only digests of the texts are counted.
-    Copies of a page count once, so they do not pass for a template.
+    Pages with one main text count once, whatever menus and adverts are around
+    it, so the paragraphs of an article with many copies do not pass for a template.
     """
     pages = pages.filter("host is not null and html != ''")
     models = pages.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("html"), "html")).alias("html"))
@@ -163,7 +170,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             for node, text in blocks:
                 if node.place >= 0 and not node.furniture:
                     held.setdefault(node.place, []).append(text)
-            number = xxhash.xxh64_intdigest(page) >> 1
+            number = xxhash.xxh64_intdigest("\n".join(text for _, text in _marked_part(blocks))) >> 1
             for place, lines in held.items():
                 found["host"].append(host)
                 found["place"].append(place)
