@@ -22,6 +22,15 @@ def test_reads_the_article_without_page_furniture():
     assert main_text("<main><p>kept</p></main><p>outside</p>") == "kept"
 
 
+def test_names_of_wrappers_and_of_an_articles_header_do_not_drop_it():
+    article = "<article><header class='entry-header'><h1 class='header-title'>Head</h1></header><p>Text</p></article>"
+    for start in ("<div class='content no-sidebar'>", "<div id='page' class='has-sidebar'>", "<div class='sidebar-left-layout'><div>",
+                  "<main class='with-comments'><div class='nav-open'>"):
+        rest = "<div class='sidebar'>Side</div><div class='related'><article>Other</article></div><ol class='comments'><article>Me</article></ol>"
+        assert main_text(start + article + rest) == "Head\nText"
+    assert main_text("<div class='has-sidebar'><p>Text</p><div class='sidebar'>Side</div></div>") == "Text"
+
+
 def random_tree(rng, depth=3):
     tag = rng.choice("ab")
     return Node(tag, tag, children=[random_tree(rng, depth - 1) for _ in range(rng.randrange(4) if depth else 0)])

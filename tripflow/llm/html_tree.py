@@ -28,32 +28,52 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo "
     "promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, words for lists of other texts, which may be articles themselves.
+_OTHER_TEXTS = frozenset(
+    "ad ads advert advertisement comment comments disqus popup promo promoted related replies sponsor sponsored widget".split())
+#: Part of a name that tells what is beside an element or missing from it, not what the element is.
+_BESIDE = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S+", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 #: An open element that a new element of one of these kinds ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element.  ``label`` is its tag and class, ``place`` its element in another tree once aligned."""
+    """A block element.  ``label`` is its tag and class, ``place`` its element in another tree once aligned.
+
+    ``named`` has the words of its names that mark it as furniture.
+    """
 
     tag: str
     label: str
     parent: Node | None = None
     children: list[Node] = field(default_factory=list)
     furniture: bool = False
+    named: frozenset[str] = frozenset()
     landmark: str = ""
     place: int = -1
 
 
 def _open(tag: str, attributes: str, parent: Node) -> Node:
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    marked = bool(names) and not FURNITURE_NAMES.isdisjoint(w.lower() for w in _NAME_PART.findall(names))
+    named = _furniture_words(names)
     # An article's own header holds its heading; the page's header does not.
     by_tag = tag in FURNITURE and not (tag == "header" and parent.landmark == "article")
     structural = tag in ("html", "body", "article", "main")
     node = Node(tag, f"{tag}.{names}" if names else tag, parent)
-    node.furniture = parent.furniture or by_tag or (marked and (not structural or "comment" in names.lower())) or bool(
-        attributes and _HIDDEN.search(attributes))
+    node.furniture = by_tag or bool(attributes and _HIDDEN.search(attributes)) or (structural and "comment" in names.lower() and bool(named))
+    if not structural and not (tag in _HEADINGS and parent.landmark == "article"):
+        node.named = named
+    if tag in ("article", "main") and not node.furniture:
+        # What holds an article is more than the menu or sidebar it is named after.
+        holders, above = [], parent
+        while above and above.tag not in ("article", "main"):
+            holders.append(above)
+            above = above.parent
+        if not any(h.furniture or not _OTHER_TEXTS.isdisjoint(h.named) for h in holders):
+            for h in holders:
+                h.named = frozenset()
     node.landmark = tag if tag in ("article", "main") and parent.landmark != "article" else parent.landmark
     return node
 
@@ -108,9 +128,18 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 current = node
     text.append(page[at:])
     end_block()
+    # Only now is it known which elements hold an article.
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        node.furniture = node.furniture or bool(node.named) or bool(node.parent and node.parent.furniture)
+        todo += node.children
     return root, blocks
 
 
+def _furniture_words(names: str) -> frozenset[str]:
+    return FURNITURE_NAMES.intersection(w.lower() for w in _NAME_PART.findall(_BESIDE.sub(" ", names))) if names else frozenset()
+
+
 def _marks_furniture(attributes: str) -> bool:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return not FURNITURE_NAMES.isdisjoint(w.lower() for w in _NAME_PART.findall(names))
+    return bool(_furniture_words(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes))))
