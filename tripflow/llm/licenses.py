@@ -6,6 +6,9 @@ and a few spellings.  With those evened out, equal licences are equal texts.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +94,17 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
 permissions and limitations under the License.""",
 }
 
+#: Whole licence files as published.  The GNU texts do not say whether later versions may be used, so their names do not either.
+LICENSE_FILES = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+                 for f in (resources.files("tripflow.llm") / "license_texts").iterdir() if f.name.endswith(".txt")}
+KNOWN_LICENSES = LICENSE_FILES | KNOWN_LICENSES
+
+#: The publisher's address in GNU licences, and what other printings have there; some have it on the copyright line.
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA", "https://fsf.org/", "")
+
 #: Lines that licence files have above the copyright line, each also found with "The" before it.
 TITLES = {
     "MIT": ["MIT License", "MIT License (MIT)", "MIT", "Expat License", "MIT/Expat License", "MIT (Expat) License"],
@@ -119,10 +133,18 @@ def canonical_text(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(plain, r" {2,}", " "))
 
 
+def _printings(text: str) -> set[str]:
+    """A licence file as it is also found: without the advice after its terms, or with another address of its publisher."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    found = {text, terms, terms + end, text.removeprefix("Creative Commons Legal Code"), text.replace("licenses/why-not", "philosophy/why-not")}
+    return found | {_ADDRESS.sub(address, t) for t in found for address in _ADDRESSES}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The packaged licences with and without their usual titles, as ``license_id`` and ``text``."""
+    """The packaged licences with and without their usual titles and in other printings, as ``license_id`` and ``text``."""
     titled = [(name, f"{the}{title}\n{KNOWN_LICENSES[name]}") for name, titles in TITLES.items() for title in titles for the in ("", "The ")]
-    return spark.createDataFrame([*KNOWN_LICENSES.items(), *titled], "license_id string, text string")
+    printed = [(name, t) for name, text in LICENSE_FILES.items() for t in _printings(text)]
+    return spark.createDataFrame([*KNOWN_LICENSES.items(), *titled, *printed], "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
