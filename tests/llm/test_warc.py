@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from tripflow.llm.warc import RECORD, derive_records, warc_bytes
+from tripflow.llm.warc import RECORD, derive, derive_records, warc_bytes
 
 # A made-up response with a folded header field and a character set other than UTF-8.
 BODY = '<html><head><title>T</title></head><body><p>Caf\xe9 &amp; bar</p><a href="/next page">on</a></body></html>'.encode("latin-1")
@@ -49,3 +52,17 @@ def test_odd_records(spark):
     texts = sorted(len(r.block) for r in records if r.headers["WARC-Type"] == "conversion")
     assert texts == [0, 0, len("no http head"), 50_000 * len("word ") - 1]
     assert derive_records(spark.createDataFrame([], RECORD)).count() == 0
+
+
+CHUNKED = b"10\r\n" + BODY[:16] + b"\r\n%x;note=1\r\n" % len(BODY[16:]) + BODY[16:] + b"\r\n0\r\n\r\n"
+
+
+@pytest.mark.parametrize("header, body", [
+    (b"Content-Encoding: gzip", gzip.compress(BODY)), (b"Content-Encoding: deflate", zlib.compress(BODY)),
+    (b"Content-Encoding: deflate", zlib.compress(BODY, wbits=-15)), (b"Transfer-Encoding: chunked", CHUNKED),
+    (b"Transfer-Encoding: gzip, chunked", b"%x\r\n" % len(gzip.compress(BODY)) + gzip.compress(BODY) + b"\r\n0\r\n\r\n"),
+    (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", BODY),
+])
+def test_compressed_and_chunked_bodies_are_read(header, body):
+    block = BLOCK[: -len(BODY) - 2] + header + b"\r\n\r\n" + body
+    assert derive(SOURCE, block)[1]["block"] == derive(SOURCE, BLOCK)[1]["block"]

@@ -9,6 +9,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,14 +30,53 @@ def block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _codings(fields: list[tuple[str, str]], header: str) -> list[str]:
+    """The codings that a header names, the one applied last first."""
+    return [c.strip().lower() for name, value in fields if name.lower() == header for c in value.split(",")][::-1]
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The data of a chunked body.  Archives often keep the header of a body that they have joined; that stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if body.startswith(b"\r\n", at) else 1 if body.startswith(b"\n", at) else 0
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _decompress(body: bytes, coding: str) -> bytes:
+    """A gzip or deflate body decompressed, as far as it goes if cut off; any other body as it is."""
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        return body
+    for window in (47, -15) if coding == "deflate" else (47,):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, header fields and body of an HTTP response; a block without headers is all body."""
+    """Status line, header fields and body of an HTTP response, its chunks joined; a block without headers is all body."""
     if not block.startswith(b"HTTP/"):
         return "", [], block
     head, _, body = block.replace(b"\r\n\r\n", b"\n\n", 1).partition(b"\n\n")
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("latin-1")).splitlines()
     fields = [line.split(":", 1) for line in lines[1:] if ":" in line]
-    return lines[0], [(name.strip(), value.strip()) for name, value in fields], body
+    fields = [(name.strip(), value.strip()) for name, value in fields]
+    for coding in _codings(fields, "transfer-encoding"):
+        body = _join_chunks(body) if coding == "chunked" else _decompress(body, coding)
+    return lines[0], fields, body
 
 
 def decode_body(body: bytes, content_type: str) -> tuple[str, str]:
@@ -67,7 +107,10 @@ def derive(source: dict[str, str], block: bytes) -> tuple[dict, dict]:
     """The metadata and the conversion record of one response."""
     status, fields, body = split_response(block)
     content_type = next((value for name, value in fields if name.lower() == "content-type"), "")
-    page, charset = decode_body(body, content_type)
+    plain = body
+    for coding in _codings(fields, "content-encoding"):
+        plain = _decompress(plain, coding)
+    page, charset = decode_body(plain, content_type)
     text = "\n".join(line for _, line in read_page(page)[1]) if "<" in page else page
     facts = [("http-status-line", status)] if status else []
     facts += [(f"http-header-{name.lower()}", value) for name, value in fields]
