@@ -32,7 +32,7 @@ _SPACE = "▁"
 #: What an unknown piece is decoded to.
 _UNKNOWN_TEXT = " ⁇ "
 #: Encoded words, and pairs of tokens, that a worker remembers before it starts anew, and the longest word it remembers.
-_REMEMBERED, _REMEMBERED_CHARS = 250_000, 64
+_REMEMBERED, _REMEMBERED_CHARS = 600_000, 64
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -132,7 +132,9 @@ class PieceCodec(PieceTexts):
         # No piece goes on after a word's last letter with a space, so words can be encoded one by one.
         crossing = any(" " in text.lstrip(" ") for text in self.id_of)
         self.words = re.compile(r".+" if crossing else r" *[^ ]+| +", re.DOTALL)
-        self.pairs: dict[tuple[int, int], bool] = {}
+        #: Whether each piece is compatible with a token before it, as far as known.
+        self.fits: list[dict[int, bool]] = [{} for _ in pieces]
+        self.learned = 0
         self.known: dict[str, bytes] = {}
 
     def _add(self, text: str, i: int) -> None:
@@ -160,50 +162,66 @@ class PieceCodec(PieceTexts):
 
         It does unless two tokens that meet at the boundary merge before either is used up; of equal merges, the left one is first.
         """
-        return not any(self.merged.get((a, b), -math.inf) > a_ends and self.merged[a, b] >= b_ends
-                       for a, a_ends in self.lasts[left] for b, b_ends in self.firsts[right])
+        merged, firsts = self.merged, self.firsts[right]
+        for a, a_ends in self.lasts[left]:
+            for b, b_ends in firsts:
+                score = merged.get((a, b))
+                if score is not None and score > a_ends and score >= b_ends:
+                    return False
+        return True
+
+    def _learn(self, left: int, right: int) -> bool:
+        """Find out whether two tokens are compatible, and remember it."""
+        self.learned += 1
+        if self.learned % _REMEMBERED == 0:
+            for row in self.fits:
+                row.clear()
+        fits = self.fits[right][left] = self._compatible(left, right)
+        return fits
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of a part of a text that no merge leaves."""
-        pairs, size = self.pairs, self.size
-        # The last token of the encoding of each prefix; -1 for no token and for a character that no piece holds.
+        fits, size = self.fits, self.size
+        # The last token of the encoding up to each character; -1 for no token, for a character that no piece holds, and,
+        # in the last place, for the start of the word.
         last = [-1] * (len(word) + 1)
         for at, piece in self.ends.iter(word):
-            at += 1
             if last[at] < 0:
-                pair = last[at - size[piece]], piece
-                fits = pair[0] < 0 or pairs.get(pair)
-                if fits is None:
-                    if len(pairs) >= _REMEMBERED:
-                        pairs.clear()
-                    fits = pairs[pair] = self._compatible(*pair)
-                if fits:
+                before = last[at - size[piece]]
+                if before < 0:
                     last[at] = piece
-        tokens, at = [], len(word)
-        while at:
+                else:
+                    fit = fits[piece].get(before)
+                    if fit or fit is None and self._learn(before, piece):
+                        last[at] = piece
+        tokens, at = [], len(word) - 1
+        while at >= 0:
             piece = last[at]
             if piece < 0:
-                tokens += [self.byte_id[b] for b in reversed(word[at - 1].encode())]
+                tokens += [self.byte_id[b] for b in reversed(word[at].encode())]
                 at -= 1
             else:
                 tokens.append(piece)
                 at -= size[piece]
-        return tokens[::-1]
+        tokens.reverse()
+        return tokens
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text."""
-        found = []
-        for word in self.words.findall(" " + text.replace(_SPACE, " ")) if text else []:
-            ids = self.known.get(word)
-            if ids is None:
-                ids = array("i", self.encode_word(word)).tobytes()
-                if len(word) <= _REMEMBERED_CHARS:
-                    if len(self.known) >= _REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = ids
-            found.append(ids)
+        words = self.words.findall(" " + text.replace(_SPACE, " ")) if text else []
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [self.known.get(word) or self._remember(word) if ids is None else ids for word, ids in zip(words, found)]
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
+    def _remember(self, word: str) -> bytes:
+        ids = array("i", self.encode_word(word)).tobytes()
+        if len(word) <= _REMEMBERED_CHARS:
+            if len(self.known) >= _REMEMBERED:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
+
 
 def _share(spark: SparkSession, model: str):
     """Broadcast a model file; its size depends on the vocabulary only."""
