@@ -9,20 +9,25 @@ stored read back by name.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import aggregates as agg
 from tripflow.operators.backfill import daily_zone_totals
 from tripflow.operators.dedupe import resent_files
-from tripflow.operators import history, quality
+from tripflow.operators import estimates, history, matching, percentiles, quality
 from tripflow.operators.lookup import unlisted_pickup_zips as unlisted
+from tripflow.operators.lookup import zone_totals_all_levels as all_levels
 from tripflow.operators.lookup import zone_totals_by_borough as by_borough
 from tripflow.operators.lookup import zone_totals_named as named
-from tripflow.operators.versions import merge_latest
+from tripflow.operators.versions import latest_versions, merge_latest
 from tripflow.operators.versions import zone_totals_latest as totals_latest
 from tripflow.plans.catalog import SESSION_CATALOG, namespace, new_namespace, qualified, register_source
 from tripflow.plans.job import cli_preview, notebook_preview, run_job
+from tripflow.plans.load import load_clean
 from tripflow.plans.refresh import refresh
 from tripflow.plans.tables import materialize, stored
 from tripflow.session import ensure_checkpoint_dir
@@ -178,6 +183,11 @@ def zone_totals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_borough(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES))
 
 
+def zone_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and fare totals per ZIP, per borough and for the whole city in one table."""
+    return all_levels(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES))
+
+
 def dropoff_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and fare totals per dropoff ZIP."""
     return agg.dropoff_zone_totals(_trips(spark, data_dir))
@@ -225,9 +235,38 @@ def peak_trips_underway(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.peak_underway(_trips(spark, data_dir))
 
 
+HELD_BACK_FROM = datetime(2026, 3, 1, tzinfo=timezone.utc)
+
+
+def fare_estimates(spark: SparkSession, data_dir: str, held_back_from: datetime = HELD_BACK_FROM) -> DataFrame:
+    """Every trip's fare beside an estimate learned from the trips before ``held_back_from``."""
+    return estimates.fare_estimates(latest_versions(_trips(spark, data_dir)), held_back_from)
+
+
+def match_landing_trips(spark: SparkSession, data_dir: str, within_minutes: int = matching.WITHIN_MINUTES) -> DataFrame:
+    """Every trip of the landing exports with the source trip that it most likely repeats."""
+    return matching.match_trips(landing.trip_rows(_files(spark, data_dir)), latest_versions(_trips(spark, data_dir)), within_minutes)
+
+
+DATE_RANGES = ((date(2026, 1, 1), date(2026, 3, 31)), (date(2026, 1, 20), date(2026, 2, 10)), (date(2026, 2, 14), date(2026, 2, 14)))
+
+
+def fare_percentiles_any_range(spark: SparkSession, data_dir: str, ranges: Iterable[tuple[date, date]] = DATE_RANGES) -> DataFrame:
+    """Store fare sketches per day and ZIP, then answer ranges of days from these alone."""
+    schema = new_namespace(spark, "fares")
+    sketches = percentiles.daily_fare_sketches(latest_versions(_trips(spark, data_dir)))
+    return percentiles.fare_percentiles(materialize(sketches, "daily_fare_sketches", schema), ranges)
+
+
 # ------------------------------------------------------------ stored tables
 
 
+def load_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly load: clean trips of the log and the landing exports, with refusals and fare totals stored beside them."""
+    ensure_checkpoint_dir(spark)
+    return load_clean(spark, _trips(spark, data_dir), _files(spark, data_dir), new_namespace(spark, "load"))
+
+
 def materialize_trips_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the source in a target namespace and read it back."""
     schema = new_namespace(spark, "copy")

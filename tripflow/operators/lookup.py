@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.aggregates import zone_totals
+from tripflow.operators.aggregates import cents, zone_totals
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -100,3 +100,30 @@ def zone_totals_by_borough(trips: DataFrame, zip_zones: DataFrame) -> DataFrame:
         joined.groupBy(shown.alias("borough"))
         .agg(F.sum("n_trips").alias("n_trips"), F.sum("total_fare").alias("total_fare"))
     )
+
+
+ZONE_TOTALS_ALL_LEVELS_SQL = r"""
+WITH t AS (
+  SELECT pickup_zip, CAST(fare_amount AS DECIMAL(18,2)) AS fare,
+         lower(regexp_replace(z.borough, '^\s+|\s+$', '', 'g')) AS borough
+  FROM taxi_trips LEFT JOIN zip_zones z ON pickup_zip = z.zip)
+SELECT 'zip' AS level, borough, pickup_zip, COUNT(*) AS n_rows, SUM(fare) AS total_fare FROM t GROUP BY borough, pickup_zip
+UNION ALL SELECT 'borough', borough, NULL, COUNT(*), SUM(fare) FROM t GROUP BY borough
+UNION ALL SELECT 'city', NULL, NULL, COUNT(*), SUM(fare) FROM t
+"""
+
+
+def zone_totals_all_levels(trips: DataFrame, zip_zones: DataFrame) -> DataFrame:
+    """Row counts and exact fare totals per ZIP, per borough and for the whole city: levels that add up.
+
+    ``level`` tells a ZIP or borough that is null from a total over all of them.
+    Unlisted and null ZIPs belong to the null borough.  The trips are scanned
+    once and summed per ZIP; the levels are rolled up from these few rows.
+    """
+    per_zip = trips.groupBy("pickup_zip").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("fare_amount"))).alias("fare"))
+    zones = zip_zones.select("zip", F.lower(F.regexp_replace("borough", _EDGE_SPACE, "")).alias("borough"))
+    levels = per_zip.join(zones, per_zip["pickup_zip"] == zones["zip"], "left").rollup("borough", "pickup_zip").agg(
+        F.grouping_id().alias("id"), F.sum("n").alias("n_rows"), F.sum("fare").cast("decimal(28,2)").alias("total_fare"))
+    level = F.when(F.col("id") == 0, "zip").when(F.col("id") == 1, "borough").otherwise("city")
+    return levels.select(level.alias("level"), "borough", "pickup_zip", "n_rows", "total_fare")

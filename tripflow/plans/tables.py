@@ -13,6 +13,7 @@ takes more room than two copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.plans.catalog import SESSION_CATALOG, qualified, validate_name
 from tripflow.session import run_id
@@ -98,6 +99,14 @@ def append_partition(df: DataFrame, name: str, schema: str, partition_by: str, v
     return spark.read.table(qualified(catalog, schema, name))
 
 
+def put_partition(df: DataFrame, name: str, schema: str, partition_by: str, value: str, catalog: str = SESSION_CATALOG) -> None:
+    """Write one partition of a stored table as ``append_partition`` does; the first one creates the table."""
+    if df.sparkSession.catalog.tableExists(qualified(catalog, schema, name)):
+        append_partition(df, name, schema, partition_by, value, catalog)
+    else:
+        materialize(df.withColumn(partition_by, F.lit(value)), name, schema, catalog, partition_by)
+
+
 def stored(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> DataFrame:
     """Read a stored table by its qualified name."""
     return spark.read.table(qualified(catalog, schema, name))
