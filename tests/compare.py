@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
@@ -49,11 +50,13 @@ def assert_rows_equal(got, expected, rel=1e-9, abs_tol=1e-6):
         assert len(g) == len(e) and all(same(x, y, rel, abs_tol) for x, y in zip(g, e)), f"{g} != {e}"
 
 
-def duck(data_dir: str, sql: str, tables=("taxi_trips", "landing_files", "zip_zones")):
+def duck(data_dir: str, sql: str):
+    """Run SQL over the folder's tables, each a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -7,7 +7,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_rows_equal
 from tripflow import TRIP_COLUMNS
+from tripflow.operators.aggregates import zone_totals
 from tripflow.plans import catalog, refresh as pipeline, tables
 from tripflow.plans.job import cli_preview, parse_flags, run_job, schedule_for
 
@@ -281,3 +283,31 @@ def test_job_refreshes_even_when_the_preview_fails(spark, source):
     with pytest.raises(RuntimeError, match="preview fails"):
         run_job(spark, "spark_catalog", dev, source=name, show=show)
     assert tables.stored(spark, "zones", dev).count() == 4
+
+
+def test_incremental_refresh_with_changed_columns(spark, source):
+    """The new source has a column more, one less, a wider one, and another order."""
+    src, _ = source
+    dev = catalog.new_namespace(spark, "dev")
+    pipeline.refresh(spark, pipeline.as_of(src, CUT).drop("dropoff_zip"), dev)
+    new = src.where(F.col("ingested_at") >= F.lit(CUT))
+    changed = new.drop("trip_distance").withColumn("pickup_zip", F.col("pickup_zip").cast("bigint"))
+    changed = changed.select(*reversed(changed.columns))
+    zones = _zones(pipeline.incremental_refresh(spark, changed, dev))
+    stored = tables.stored(spark, "trips", dev)
+    assert dict(stored.dtypes) == dict(src.dtypes) | {"pickup_zip": "bigint"}
+    old = pipeline.as_of(src, CUT).withColumn("dropoff_zip", F.lit(None).cast("int"))
+    expected = old.unionByName(new.withColumn("trip_distance", F.lit(None).cast("double"))).select(*stored.columns)
+    assert_rows_equal([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
+    assert zones == _zones(zone_totals(src))
+    # The same again changes nothing, and a type that would damage values is refused before any write.
+    assert _zones(pipeline.incremental_refresh(spark, changed, dev)) == zones
+    write = tables.last_write(spark, "trips", dev)
+    for kind in ("boolean", "string"):
+        with pytest.raises(ValueError, match="fare_amount"):
+            pipeline.incremental_refresh(spark, src.withColumn("fare_amount", F.lit(None).cast(kind)), dev)
+    assert tables.last_write(spark, "trips", dev) == write
+    assert tables.stored(spark, "trips", dev).count() == 7
+    # A full refresh takes exactly the new source's columns.
+    pipeline.refresh(spark, changed, dev)
+    assert tables.stored(spark, "trips", dev).columns == changed.columns

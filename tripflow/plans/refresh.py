@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, NullType, ShortType
 
 from tripflow.operators.aggregates import zone_totals
 from tripflow.plans.catalog import SESSION_CATALOG, ensure_schema, namespace, qualified
@@ -139,6 +140,41 @@ def rows_after(trips: DataFrame, mark: int | None, ts: str = "ingested_at") -> D
     return trips.where(F.col(ts) > F.timestamp_micros(F.lit(mark)))
 
 
+def merged_type(name: str, old: DataType, new: DataType) -> DataType:
+    """The type that holds both stored and new values of a column; ``ValueError`` names a column without one."""
+    # From narrow to wide; every whole number of up to 32 bits is a double too.
+    for widening in ((ByteType, ShortType, IntegerType, LongType), (FloatType, DoubleType), (ByteType, ShortType, IntegerType, DoubleType)):
+        if type(old) in widening and type(new) in widening:
+            return max(old, new, key=lambda t: widening.index(type(t)))
+    if old == new or isinstance(new, NullType):
+        return old
+    if isinstance(old, NullType):
+        return new
+    raise ValueError(f"column {name!r} is stored as {old.simpleString()} and cannot take {new.simpleString()} values")
+
+
+def adapt_columns(spark: SparkSession, source: DataFrame, schema: str, catalog: str = SESSION_CATALOG) -> DataFrame:
+    """Make the stored trips ready for a source whose columns changed; return the source with all stored columns.
+
+    Columns are matched by name.  New ones are added to the stored trips, with
+    nulls, and where types differ the wider one holds for old and new rows;
+    columns that the source no longer has are null in its rows.  A type that
+    would damage values is refused before anything is written.  The stored trips
+    are written again only if one of their columns is added or widened.
+    """
+    files = spark.read.table(current_version(spark, TRIPS, schema, catalog))
+    stored_types = {f.name: f.dataType for f in files.schema if f.name != LOAD_COLUMN}
+    source_types = {f.name: f.dataType for f in source.schema}
+    types = {name: merged_type(name, stored_types.get(name, kind), source_types.get(name, kind))
+             for name, kind in (source_types | stored_types).items()}
+    # Stored columns keep their order and new ones follow.
+    types = {name: types[name] for name in [*stored_types, *source_types]}
+    full = lambda df: [(F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
+    if types != stored_types:
+        materialize(files.select(*full(files), LOAD_COLUMN), TRIPS, schema, catalog, partition_by=LOAD_COLUMN)
+    return source.select(*full(source))
+
+
 def incremental_refresh(
     spark: SparkSession,
     source: str | DataFrame,
@@ -151,9 +187,11 @@ def incremental_refresh(
     The new rows become one partition of the stored trips, and their totals one
     partition of the load totals, each written whole or not at all.  Rows that
     arrive late with exactly the ingest time reached before are found by
-    comparing the rows of that one instant.
+    comparing the rows of that one instant.  Columns may have changed since the
+    last refresh (see ``adapt_columns``).
     """
     ensure_checkpoint_dir(spark)
+    source_rows = adapt_columns(spark, _source_frame(spark, source), schema, catalog)
     write = _trips_write(spark, schema, catalog)
     known = spark.catalog.tableExists(qualified(catalog, schema, ZONE_LOADS)) and {
         r.trips_write for r in stored(spark, ZONE_LOADS, schema, catalog).select("trips_write").distinct().limit(2).collect()}
@@ -163,7 +201,6 @@ def incremental_refresh(
     # The partition is named by the mark it starts from: a rerun after a stop
     # rewrites the same partition instead of adding the rows again.
     load = f"after_{mark if mark is not None else 'start'}"
-    source_rows = _source_frame(spark, source)
     rows = rows_after(source_rows, mark, ts)
     copy = current_version(spark, TRIPS, schema, catalog)
     if mark is not None:

@@ -40,7 +40,7 @@ def materialize(
     validate_name(name, "table")
     view = qualified(catalog, schema, name)
     current = _property(spark, view, _VERSION_KEY) if spark.catalog.tableExists(view) else None
-    version = f"{name}__vb" if current == qualified(catalog, schema, f"{name}__va") else f"{name}__va"
+    version = f"{name}__vb" if current and _suffix(current) == "va" else f"{name}__va"
     target = qualified(catalog, schema, version)
     folder = spark.sql(f"DESCRIBE SCHEMA `{catalog}`.`{schema}`").where("info_name = 'Location'").first().info_value
     # With its path given, a table whose last write was cut off can be written again.
@@ -50,12 +50,17 @@ def materialize(
     writer.saveAsTable(target)
     columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{target}', '{_WRITE_KEY}' = '{run_id()}') "
+        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{_suffix(version)}', '{_WRITE_KEY}' = '{run_id()}') "
         f"AS SELECT {columns} FROM {target}"
     )
     return spark.read.table(view)
 
 
+def _suffix(version: str) -> str:
+    """``va`` or ``vb``.  Only this is kept: Spark hides properties that hold a word like "url", as table names may."""
+    return version.rstrip("`")[-2:]
+
+
 def _property(spark: SparkSession, view: str, key: str) -> str | None:
     row = spark.sql(f"SHOW TBLPROPERTIES {view} ('{key}')").first()
     return None if row is None or "does not have property" in row.value else row.value
@@ -71,7 +76,7 @@ def current_version(spark: SparkSession, name: str, schema: str, catalog: str =
     version = _property(spark, qualified(catalog, schema, name), _VERSION_KEY)
     if version is None:
         raise ValueError(f"{catalog}.{schema}.{name} is not a stored table")
-    return version
+    return qualified(catalog, schema, f"{name}__{_suffix(version)}")
 
 
 def append_partition(df: DataFrame, name: str, schema: str, partition_by: str, value: str,
