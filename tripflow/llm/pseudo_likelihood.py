@@ -169,8 +169,8 @@ def learn_vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABU
     sums = itertools.accumulate(words for _, words in words_by_count)
     least = min((n for (n, _), words in zip(words_by_count, sums) if n > 1 and words <= len(frequent) + common), default=math.inf)
     # Frequent words come first, so that those looked up most lie close together in memory.
-    in_memory = sorted(counts.filter(F.col("n") >= least).collect(), key=lambda r: -r.n) if least < math.inf else []
-    rare = [(w, n) for word, n in in_memory if (w := word.encode()) not in vocabulary.number]
+    known = counts.filter(F.col("n") >= (least if least < math.inf else 1 << 62)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rare = [(w, n) for word, n in zip(known["word"].to_pylist(), known["n"].to_pylist()) if (w := word.encode()) not in vocabulary.number]
     vocabulary.common = vocabulary.number | {w: i for i, (w, _) in enumerate(rare, len(vocabulary.group))}
     vocabulary.within = np.concatenate([vocabulary.within, vocabulary.within[1] + np.log([n for _, n in rare])])
     vocabulary.counts = counts.filter((F.col("n") > 1) & (F.col("n") < least))
@@ -189,7 +189,8 @@ def _weighted_sum(models: DataFrame) -> tuple[np.ndarray, float] | None:
         if total is not None:
             yield pa.RecordBatch.from_pydict({"model": [total.tobytes()], "words": [words]})
 
-    while (n := models.count()) > _MODELS_PER_SUM:
+    # Only their sum comes to the driver, however many tasks there were.
+    while (n := models.count()) > 1:
         models = models.repartition(-(-n // _MODELS_PER_SUM)).mapInArrow(add, models.schema).checkpoint()
     rows = models.collect()
     return (sum(np.frombuffer(r.model, dtype=np.float64) for r in rows), sum(r.words for r in rows)) if rows else None
@@ -220,6 +221,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
         total = _weighted_sum(chosen.mapInArrow(train, "model binary, words double").checkpoint())
         if total:
             network = WindowNetwork(len(vocabulary.group), total[0] / total[1])
+        shared.unpersist()
     return network
 
 
