@@ -5,6 +5,23 @@ import random
 import corpus_pipeline
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, tmp_path):
+    """Made-up rows that share an id or have none; only repeated rows and bad texts go."""
+    words = lambda seed: " ".join(random.Random(seed).choices([a + b + c for a in "bcdfg" for b in "aeiou" for c in "lmnrst"], k=60))
+    item = "which of these ten words is the one that was asked for today"
+    kept = [(1, words(1)), (1, words(2)), (None, words(3)), (None, words(4)), (2, words(5))]
+    rows = [*kept, kept[0], kept[2], (3, words(5)), (1, f"{words(6)} {item}"), (None, "12"), (1, None)]
+    docs = spark.createDataFrame([(*r, "en", "extra") for r in rows], "doc_id long, text string, lang string, _extra string")
+    benchmark = [(1, item)]
+    spark.createDataFrame(benchmark, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "_extra"]
+    assert sorted(map(repr, docs.select("doc_id", "text").collect())) == sorted(f"Row(doc_id={i!r}, text={t!r})" for i, t in kept)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     words = lambda n, seed: " ".join(random.Random(seed).choices([a + b + c for a in "bcdfg" for b in "aeiou" for c in "lmnrst"], k=n))
     clean = [words(60, i) for i in range(1, 6)]

@@ -49,6 +49,15 @@ def test_matches_brute_force_in_one_or_several_automata(spark):
                 assert words(texts[r.doc_id][h.start : h.end]) == [words(texts[r.doc_id])[h.word]]
 
 
+def test_rows_sharing_an_id_keep_their_own_findings(spark):
+    items = [(i, " ".join(f"w{i}x{n}" for n in range(12))) for i in range(8)]
+    docs = [(1, "clean words"), (1, items[3][1]), (None, "clean too"), (None, items[4][1]), (1, items[3][1]), (2, None)]
+    docs = spark.createDataFrame([(*d, "x") for d in docs], DOCS)
+    few, many = ([repr((r.doc_id, r.n_words, len(r.hits), r["items"])) for r in find_items(docs, spark.createDataFrame(items, ITEMS), automaton_bytes=n).collect()]
+                 for n in (500_000, 100))
+    assert len(few) == 6 and sorted(few) == sorted(many)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], ITEMS)
     rows = find_items(spark.createDataFrame([(1, "a b", "x")], DOCS), none).collect()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 from tripflow.llm.extract import align, extract_main_text, main_text, page_texts, shared_elements
 from tripflow.llm.html_tree import Node, read_page
@@ -106,3 +107,14 @@ def test_pages_table_gives_each_article(spark, sf001):
         blocks = [" ".join(html.unescape(re.sub(r"<[^>]*>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
         assert r.text == "\n".join(b for b in blocks if b)
         assert r.n_chars == len(r.text)
+
+
+def test_deep_and_broken_pages_are_read_in_time_and_whole():
+    """Made-up pages with thousands of nested elements and of tags that are never closed."""
+    deep = "<article>" + "<div>" * 5000 + "<p>inside</p><div class='ad'><p>buy</p></div>" + "</div>" * 5000 + "<p>after</p></article><p>outside</p>"
+    assert main_text(deep) == "inside\nafter"
+    assert shared_elements(read_page(deep)[0], read_page(deep)[0], {}) > 4000
+    started = time.monotonic()
+    for broken in ("<a ", "<p class='x", "</a ", "<script ", '<a "x" '):
+        assert "kept" in main_text("<p>kept</p>" + broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - started < 30

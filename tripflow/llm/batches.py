@@ -44,9 +44,9 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, list]]
 
 
 def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``, one row per id, every column kept; null is an id like any other."""
+    """All rows of ``docs`` whose id is in ``ids``, every column kept; null is an id like any other."""
     wanted = ids.select(F.col(id_col).alias("_wanted"))
-    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_wanted"]), "left_semi").dropDuplicates([id_col])
+    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_wanted"]), "left_semi")
 
 
 def text_or_empty(text: str | Column) -> Column:

@@ -123,6 +123,9 @@ def find_items(
     items = items.filter("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // automaton_bytes))
+    if parts > 1:
+        # Rows that share an id are told apart by their texts while findings are merged.
+        docs = docs.withColumn("id", F.struct("id", F.sha2("text", 256).alias("digest")))
     found = None
     for part in range(parts):
         chosen = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
@@ -130,7 +133,10 @@ def find_items(
         found = scanned if found is None else found.unionByName(scanned)
     if parts > 1:
         merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")}
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), merged["hits"], merged["items"])
+        # A row that stands in the table several times comes back as often.
+        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), merged["hits"], merged["items"], F.count(F.lit(1)).alias("n"))
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / parts).cast("int")))).select(
+            F.col("id.id").alias("id"), "n_words", "hits", "items")
     return found.withColumnRenamed("id", id_col)
 
 

@@ -6,11 +6,12 @@ import html
 import re
 from dataclasses import dataclass, field
 
+#: A tag ends before the next one starts, so one that is never closed is passed over once.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|template|noscript|svg|textarea|select|iframe|object|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<[!?/][^<>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -34,6 +35,8 @@ _OTHER_TEXTS = frozenset(
 #: Part of a name that tells what is beside an element or missing from it, not what the element is.
 _BESIDE = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S+", re.I)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
+#: Elements nested deeper than this are put beside each other, as browsers do, so that trees stay shallow.
+_DEEPEST = 100
 #: An open element that a new element of one of these kinds ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -42,7 +45,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 class Node:
     """A block element.  ``label`` is its tag and class, ``place`` its element in another tree once aligned.
 
-    ``named`` has the words of its names that mark it as furniture.
+    ``named`` has the words of its names that mark it as furniture, and ``shelf`` is the element that holds its children.
     """
 
     tag: str
@@ -53,6 +56,8 @@ class Node:
     named: frozenset[str] = frozenset()
     landmark: str = ""
     place: int = -1
+    depth: int = 0
+    shelf: Node | None = None
 
 
 def _open(tag: str, attributes: str, parent: Node) -> Node:
@@ -61,7 +66,8 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
     # An article's own header holds its heading; the page's header does not.
     by_tag = tag in FURNITURE and not (tag == "header" and parent.landmark == "article")
     structural = tag in ("html", "body", "article", "main")
-    node = Node(tag, f"{tag}.{names}" if names else tag, parent)
+    node = Node(tag, f"{tag}.{names}" if names else tag, parent, depth=parent.depth + 1)
+    node.shelf = node if node.depth < _DEEPEST else parent.shelf
     node.furniture = by_tag or bool(attributes and _HIDDEN.search(attributes)) or (structural and "comment" in names.lower() and bool(named))
     if not structural and not (tag in _HEADINGS and parent.landmark == "article"):
         node.named = named
@@ -86,6 +92,7 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     nested elements are accepted.
     """
     root = current = Node("html", "html")
+    root.shelf = root
     blocks: list[tuple[Node, str]] = []
     text: list[str] = []
     at = 0
@@ -124,14 +131,13 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 current = current.parent
             node = _open(tag, m[4], current)
             if not m[4].endswith("/") or tag in BLOCKS:
-                current.children.append(node)
+                current.shelf.children.append(node)
                 current = node
     text.append(page[at:])
     end_block()
     # Only now is it known which elements hold an article.
     todo = [root]
-    while todo:
-        node = todo.pop()
+    for node in todo:
         node.furniture = node.furniture or bool(node.named) or bool(node.parent and node.parent.furniture)
         todo += node.children
     return root, blocks
