@@ -36,8 +36,8 @@ SAME_SPELLINGS = {
     "wilful": "willful",
 }
 
-#: A line that only names the copyright holder, and the words that often follow it.
-_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\s*)?(?:\(c\)|©)|copyright\s+(?:[0-9]{4}|[<\[{]))[^\n]*$"
+#: A line that only names the copyright holder, and the words that often follow it.  "(c)" alone may also number a clause.
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*(?:[0-9]{4}|[<\[{]))[^\n]*$"
                    r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
@@ -120,11 +120,9 @@ TITLES = {
 }
 
 
-def canonical_text(text: str | Column) -> Column:
-    """A text without case, punctuation, copyright lines, line breaks and differences of spelling."""
-    plain = F.regexp_replace(F.lower(text_or_empty(text)), r"\r\n?", "\n")
-    plain = F.regexp_replace(plain, _COPYRIGHT_LINE, "")
-    plain = F.regexp_replace(plain, r"https?://", "")
+def canonical_words(text: str | Column) -> Column:
+    """A lower-case text without punctuation, line breaks and differences of spelling."""
+    plain = F.regexp_replace(text, r"https?://", "")
     # Hyphens and apostrophes inside words vanish; every other sign separates words.
     plain = F.regexp_replace(plain, r"(?<=\p{L})['’‐‑-](?=\p{L})", "")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
@@ -147,16 +145,29 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*KNOWN_LICENSES.items(), *titled, *printed], "license_id string, text string")
 
 
+def _digests(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, the digest without copyright lines, and where there are such lines, ``noticed_sha256`` with them."""
+    digest = lambda text: F.when((words := canonical_words(text)) != "", F.sha2(words, 256))
+    rows = rows.select(F.col(id_col).alias("id"), F.regexp_replace(F.lower(text_or_empty(text_col)), r"\r\n?", "\n").alias("whole"))
+    rows = rows.select("id", "whole", F.regexp_replace("whole", _COPYRIGHT_LINE, "").alias("bare"))
+    return rows.select("id", digest("bare").alias("canonical_sha256"),
+                       F.when(F.col("whole") != F.col("bare"), digest("whole")).alias("noticed_sha256"))
+
+
 def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id of every row, its ``canonical_sha256``, and the ``license_id`` that its whole text is, or null.
 
     ``licenses`` has ``license_id`` and ``text``; of several licences with one
-    canonical form the smallest id is given.  Only digests are joined, so a text
-    of any length costs a few bytes.  Null texts, and texts or licences without a
-    word, match nothing.  Repeated rows and null ids are treated like any other
-    row, and other columns are not returned.
+    canonical form the smallest id is given.  A text is also looked up with its
+    copyright lines: a licence that has its own notice, broken into other lines,
+    would otherwise lose other words than the known text.  Only digests are
+    joined, so a text of any length costs a few bytes.  Null texts, and texts or
+    licences without a word, match nothing.  Repeated rows and null ids are
+    treated like any other row, and other columns are not returned.
     """
-    digest = lambda text: F.when((words := canonical_text(text)) != "", F.sha2(words, 256)).alias("canonical_sha256")
-    known = licenses.select("license_id", digest("text")).dropna().groupBy("canonical_sha256").agg(F.min("license_id").alias("license_id"))
-    return docs.select(F.col(id_col).alias("id"), digest(text_col)).join(known, "canonical_sha256", "left").select(
-        F.col("id").alias(id_col), "canonical_sha256", "license_id")
+    known = _digests(licenses, "license_id", "text").select(
+        "id", F.explode(F.array("canonical_sha256", "noticed_sha256")).alias("digest")).dropna().groupBy("digest").agg(F.min("id").alias("found"))
+    rows = _digests(docs, id_col, text_col)
+    for column, found in (("canonical_sha256", "license_id"), ("noticed_sha256", "noticed_id")):
+        rows = rows.join(known.select(F.col("digest").alias(column), F.col("found").alias(found)), column, "left")
+    return rows.select(F.col("id").alias(id_col), "canonical_sha256", F.coalesce("license_id", "noticed_id").alias("license_id"))
