@@ -59,7 +59,7 @@ def test_long_texts_are_coded_whole(spark, monkeypatch):
 
 def test_odd_rows(spark):
     trees = learn_languages(spark.createDataFrame([(1, "the cat sat", "en", None), (2, "le chat noir", "fr", None)], DOCS))
-    rows = [(1, None, "en", "x"), (2, "", None, "x"), (3, "123 _ !", "fr", "x"), (None, "the cat", "fr", None), (5, "chat " * 30_000, None, None)]
+    rows = [(1, None, "en", "x"), (2, "", None, "x"), (3, "123 _ ! ½ ² ① Ⅷ", "fr", "x"), (None, "the cat", "fr", None), (5, "chat " * 30_000, None, None)]
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(rows, DOCS), trees).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3, None, 5)] == ["und", "und", "und", "en", "fr"]
     assert all(0 <= r.score <= 1 for r in got.values())
@@ -68,6 +68,12 @@ def test_odd_rows(spark):
     assert identify_languages(spark.createDataFrame([], DOCS), none).count() == 0
 
 
+def test_a_language_of_one_huge_text_is_learned(spark):
+    rows = [(i, f"the cat sat on mat {i}", "en", None) for i in range(50)] + [(99, "le chat noir " * 5000, "fr", None), (99, "", "fr", None)]
+    trees = learn_languages(spark.createDataFrame(rows, DOCS), sample_bytes=1)
+    assert trees.languages == ["en", "fr"] and trees.predict("le chat")[0] == "fr"
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").filter(held_out()).collect()}
     rows = [r for r in document_languages(spark, sf001).collect() if r.held_out]

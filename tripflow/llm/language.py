@@ -6,8 +6,6 @@ A text is assigned to the language whose tree encodes it in the fewest bits.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +22,8 @@ UNKNOWN = "und"
 
 _START = b"\n" * ORDER
 _CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts are drawn by which of so many parts their hash falls into.
+_PARTS = 1_000_000
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -134,7 +133,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its probability if all are equally likely beforehand."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text.encode())
         best = int(np.argmin(bits))
@@ -144,17 +143,19 @@ class ContextTrees:
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> ContextTrees:
     """Count contexts in a sample of labelled texts, about ``sample_bytes`` for each language.
 
-    A language with less text is learned from all of it.  Texts are drawn by a
-    hash of their content and read whole; the counting runs in the tasks.  Rows
-    without text or language are ignored.
+    A language with less text is learned from all of it, and one with a few huge
+    texts from one of them at least.  Texts are drawn by a hash of their content
+    and read whole; the counting runs in the tasks.  Rows without text or
+    language are ignored.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    sizes = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect() if r.size}
-    languages = sorted(sizes)
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna().filter("text != ''")
+    part = F.pmod(F.xxhash64("text"), F.lit(_PARTS))
+    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min(part).alias("least")).collect()
+    limits = {r.lang: max(_PARTS * min(1.0, sample_bytes / r.size), r.least + 1.0) for r in sizes}
+    languages = sorted(limits)
     if not languages:
         return ContextTrees([], *(np.zeros(0, dtype=np.int64) for _ in range(3)))
-    shares = F.create_map(*(F.lit(v) for lang in languages for v in (lang, min(1.0, sample_bytes / sizes[lang]))))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    drawn = rows.filter(part < F.create_map(*(F.lit(v) for item in limits.items() for v in item))[F.col("lang")])
 
     def step(batch: pa.RecordBatch) -> dict[str, list]:
         texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
