@@ -95,3 +95,10 @@ def test_documents_match_brute_force(spark):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got.collect()} == {
         d: (f"{prints[d]:016x}", expected[d]) for d in prints}
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    long = "w " * 50
+    rows = [(None, "alone here", "x"), (None, long, "x"), (7, long, "x"), (7, long, None), (7, "other words", "x"), (9, "other words", "x")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 7), (7, 7), (7, 7), (7, 7), (9, 7)]

@@ -140,12 +140,15 @@ def near_duplicates(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("id").alias("first_id"))
-    groups = prints.join(
-        connected_components(near_links(prints.select("print"), radius, paired_bucket)).withColumnRenamed("node", "print"),
-        "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
-    named = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(groups.join(named, "root").select("print", "component_id"), "print").select(
+    # A fingerprint's node starts with its smallest id, so the smallest node of a component names it; null ids come last.
+    node = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "print")
+    nodes = rows.groupBy("print").agg(F.min("id").alias("first_id")).select("print", node.alias("node")).checkpoint()
+    links = near_links(nodes.select("print"), radius, paired_bucket)
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("print").alias(end), F.col("node").alias(f"{end}_node")), end)
+    roots = connected_components(links.select("a_node", "b_node")).select("node.print", "root")
+    named = nodes.join(roots, "print", "left").select("print", F.coalesce("root", "node")["first_id"].alias("component_id"))
+    return rows.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
