@@ -32,6 +32,14 @@ def test_names_of_wrappers_and_of_an_articles_header_do_not_drop_it():
     assert main_text("<div class='has-sidebar'><p>Text</p><div class='sidebar'>Side</div></div>") == "Text"
 
 
+def test_sections_of_an_article_are_kept_whatever_their_subject():
+    page = """<article><h1>Head</h1><section id='search-algorithms'><p>Search</p></section><p class='share-price'>Price</p>
+      <div class='ad-free-content'>Free</div><p>A <span class='login-name'>name</span> inside</p><div class='section-header'>Part</div>
+      <div class='share-buttons'>Share</div><div class='related-posts'>More</div><div class='post ad'>Buy</div></article>"""
+    assert main_text(page) == "Head\nSearch\nPrice\nFree\nA name inside\nPart"
+    assert main_text(page.replace("article>", "main>")) == main_text(page)
+
+
 def random_tree(rng, depth=3):
     tag = rng.choice("ab")
     return Node(tag, tag, children=[random_tree(rng, depth - 1) for _ in range(rng.randrange(4) if depth else 0)])

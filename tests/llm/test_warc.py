@@ -66,3 +66,12 @@ CHUNKED = b"10\r\n" + BODY[:16] + b"\r\n%x;note=1\r\n" % len(BODY[16:]) + BODY[1
 def test_compressed_and_chunked_bodies_are_read(header, body):
     block = BLOCK[: -len(BODY) - 2] + header + b"\r\n\r\n" + body
     assert derive(SOURCE, block)[1]["block"] == derive(SOURCE, BLOCK)[1]["block"]
+
+
+def test_only_texts_are_converted_and_links_are_read_from_the_page():
+    head = lambda kind: b"HTTP/1.1 200 OK\r\nContent-Type: " + kind + b"\r\n\r\n"
+    assert [r["headers"][0][1] for r in derive(SOURCE, head(b"image/png") + b"\x89PNG\r\n\x1a\n\0<a href=x>")] == ["metadata"]
+    assert derive(SOURCE, head(b"text/plain") + b"if a <b and c> d:\n  <p>")[1]["block"] == b"if a <b and c> d:\n  <p>"
+    page = b"""<!-- <a href="/old"> --><script>"<a href='/made'>"</script><a class=x href="/a?b=1&amp;c=2&copy=3">x</a><a name=y data-href=z>"""
+    facts = derive(SOURCE, head(b"text/html") + page)[0]["block"].decode().splitlines()
+    assert [f for f in facts if f.startswith("outlink")] == ["outlink: /a?b=1&c=2&copy=3"]

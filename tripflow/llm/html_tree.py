@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HREF = re.compile(r"(?:^|\s)href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_REFERENCE = re.compile(r"&#?\w+;")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -34,6 +36,10 @@ _OTHER_TEXTS = frozenset(
     "ad ads advert advertisement comment comments disqus popup promo promoted related replies sponsor sponsored widget".split())
 #: Part of a name that tells what is beside an element or missing from it, not what the element is.
 _BESIDE = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S+", re.I)
+#: Inside an article, a name marks furniture only if each of its words is one of the above or one of these, which name a container.
+_CONTAINER_WORDS = frozenset(
+    "area bar block body box button buttons container content icon icons inner item items link links list outer panel post posts "
+    "section slot text title unit wrap wrapper".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 #: Elements nested deeper than this are put beside each other, as browsers do, so that trees stay shallow.
 _DEEPEST = 100
@@ -61,8 +67,8 @@ class Node:
 
 
 def _open(tag: str, attributes: str, parent: Node) -> Node:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    named = _furniture_words(names)
+    names = _names(attributes)
+    named = _furniture_words(names, bool(parent.landmark))
     # An article's own header holds its heading; the page's header does not.
     by_tag = tag in FURNITURE and not (tag == "header" and parent.landmark == "article")
     structural = tag in ("html", "body", "article", "main")
@@ -123,7 +129,7 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 current = node.parent
         elif tag in ("html", "body"):
             continue
-        elif tag in BLOCKS or tag in FURNITURE or (m[4] and _marks_furniture(m[4])):
+        elif tag in BLOCKS or tag in FURNITURE or (m[4] and _furniture_words(_names(m[4]), bool(current.landmark))):
             end_block()
             if current.tag == "p" and tag in BLOCKS:
                 current = current.parent
@@ -143,9 +149,25 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
-def _furniture_words(names: str) -> frozenset[str]:
-    return FURNITURE_NAMES.intersection(w.lower() for w in _NAME_PART.findall(_BESIDE.sub(" ", names))) if names else frozenset()
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
 
 
-def _marks_furniture(attributes: str) -> bool:
-    return bool(_furniture_words(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes))))
+def _furniture_words(names: str, in_article: bool) -> frozenset[str]:
+    """The words of an element's names that mark it as furniture.
+
+    In an article they must make up a whole name: ``share-buttons`` is furniture
+    there, and ``share-price`` is what the article is about.
+    """
+    if not names:
+        return frozenset()
+    parts = [{w.lower() for w in _NAME_PART.findall(name)} for name in _BESIDE.sub(" ", names).split()]
+    if in_article:
+        parts = [p - {"header"} for p in parts if p <= FURNITURE_NAMES | _CONTAINER_WORDS]
+    return FURNITURE_NAMES.intersection(set().union(*parts))
+
+
+def page_links(page: str) -> list[str]:
+    """Where the links of a page lead, in page order and decoded; what stands in comments and scripts is no link."""
+    targets = [_HREF.search(m[4]) for m in _MARKUP.finditer(page) if not m[2] and (m[3] or "").lower() == "a"]
+    return [" ".join(_REFERENCE.sub(lambda r: html.unescape(r[0]), t[1] or t[2] or t[3] or "").split()) for t in targets if t]

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import map_batches
-from tripflow.llm.html_tree import read_page
+from tripflow.llm.html_tree import page_links, read_page
 
 RECORD = "headers map<string,string>, block binary"
 #: Headers of a response that its derived records repeat unchanged.
 _KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Identified-Payload-Type")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_HTML_TYPES = ("text/html", "application/xhtml+xml")
+_TEXT_TYPE = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:json|xml|javascript|ecmascript)$")
 
 
 def block_digest(block: bytes) -> str:
@@ -88,6 +89,14 @@ def decode_body(body: bytes, content_type: str) -> tuple[str, str]:
         return body.decode("utf-8", "replace"), "utf-8"
 
 
+def body_kind(body: bytes, content_type: str) -> str:
+    """``html``, ``text`` or, for images and the like, nothing; a body without a type is judged by its bytes."""
+    declared = content_type.partition(";")[0].strip().lower()
+    if declared:
+        return "html" if declared in _HTML_TYPES else "text" if _TEXT_TYPE.match(declared) else ""
+    return "" if b"\0" in body else "html" if b"<" in body else "text"
+
+
 def _record(kind: str, source: dict[str, str], content_type: str, block: bytes) -> dict:
     """A record linked to its source.  Its id follows from the source's, so a repeated task gives the same record."""
     source_id = source.get("WARC-Record-ID", "")
@@ -103,32 +112,38 @@ def _record(kind: str, source: dict[str, str], content_type: str, block: bytes)
     return {"headers": list(headers.items()), "block": block}
 
 
-def derive(source: dict[str, str], block: bytes) -> tuple[dict, dict]:
-    """The metadata and the conversion record of one response."""
+def derive(source: dict[str, str], block: bytes) -> list[dict]:
+    """The metadata record of one response and, if its body is text, the conversion record."""
     status, fields, body = split_response(block)
-    content_type = next((value for name, value in fields if name.lower() == "content-type"), "")
+    content_type = next((value for name, value in fields if name.lower() == "content-type"), source.get("WARC-Identified-Payload-Type") or "")
     plain = body
     for coding in _codings(fields, "content-encoding"):
         plain = _decompress(plain, coding)
-    page, charset = decode_body(plain, content_type)
-    text = "\n".join(line for _, line in read_page(page)[1]) if "<" in page else page
+    kind = body_kind(plain, content_type)
+    page, charset = decode_body(plain, content_type) if kind else ("", "")
     facts = [("http-status-line", status)] if status else []
     facts += [(f"http-header-{name.lower()}", value) for name, value in fields]
-    facts += [("charset", charset), ("source-block-digest", source.get("WARC-Block-Digest") or block_digest(block)),
+    facts += [("charset", charset)] if charset else []
+    facts += [("source-block-digest", source.get("WARC-Block-Digest") or block_digest(block)),
               ("source-payload-digest", source.get("WARC-Payload-Digest") or block_digest(body))]
-    facts += [("outlink", " ".join((a or b or c).split())) for a, b, c in _LINK.findall(page)]
+    facts += [("outlink", link) for link in page_links(page)] if kind == "html" else []
     lines = "".join(f"{name}: {value}\r\n" for name, value in facts)
-    return (_record("metadata", source, "application/warc-fields", lines.encode()),
-            _record("conversion", source, "text/plain; charset=utf-8", text.encode()))
+    made = [_record("metadata", source, "application/warc-fields", lines.encode())]
+    if kind:
+        text = "\n".join(line for _, line in read_page(page)[1]) if kind == "html" else page
+        made.append(_record("conversion", source, "text/plain; charset=utf-8", text.encode()))
+    return made
 
 
 def derive_records(records: DataFrame) -> DataFrame:
-    """A metadata and a conversion record for every response record, in the same two columns.
+    """A metadata record for every response record and a conversion record for those with text, in the same two columns.
 
     Both refer to the response by its record id and repeat its target, date and
     address.  The metadata record holds the HTTP status and header fields, the
     digests of the source and the page's links; the conversion record holds the
-    visible text.  Source digests are kept as given and computed only if absent.
+    visible text of a page, or a plain text as it is.  Images and other bodies
+    that are not text have only a metadata record.  Source digests are kept as
+    given and computed only if absent.
 
     Records of other types, and rows without headers, give nothing.  A null block
     counts as empty.  Repeated responses give repeated records with equal ids.
