@@ -47,3 +47,11 @@ def test_json_lines_are_refused_rather_than_cut(spark, tmp_path):
     with pytest.raises(ValueError, match="a.json"):
         read_json(spark, str(tmp_path / "a.json"))
     assert read_json(spark, str(tmp_path / "a.json"), multi_line=False).count() == 3
+
+
+def test_of_a_repeated_key_the_last_value_is_read(spark):
+    records = '{"a":1,"a":2.5,"b":{"x":1,"x":3},"n":null}', '{"a":4,"s":"text"}'
+    for text, multi_line in ((f"[{','.join(records)}]", True), ("\n".join(records), False)):
+        df = read_json(spark, _write("x.json", text), multi_line)
+        assert dict(df.dtypes) == {"a": "double", "b": "struct<x:bigint>", "n": "string", "s": "string"}
+        assert sorted((r.a, r.b and r.b.x, r.s) for r in df.collect()) == [(2.5, 3, None), (4.0, None, "text")]

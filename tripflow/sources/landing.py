@@ -12,13 +12,14 @@ Rules
   case: ``.json`` or ``.csv``.  Any other suffix is refused before its body is
   looked at.
 * A JSON body must be one top-level array of objects; an empty array gives no
-  rows.  JSON Lines, truncated text and a bare object are malformed.
+  rows.  JSON Lines, truncated text and a bare object are malformed.  Of a key
+  that a record repeats, the last value counts.
 * A CSV body has a header row; fields may be double-quoted and then hold
   commas, line breaks and doubled quotes.  LF and CRLF end lines, blank
   lines are skipped and a leading byte-order mark is dropped.  Fields are kept
   as written; an empty field is '' and a field missing from a short row is
   null.  When the header repeats a name the last such field wins.  A file with
-  a row longer than its header is malformed.
+  a row longer than its header is malformed; an empty file has no rows.
 """
 
 from __future__ import annotations
@@ -97,23 +98,22 @@ def classify(files: DataFrame) -> DataFrame:
 
 
 def _json_array(body: Column) -> Column:
-    """``struct<values, texts>`` of a body wrapped in an array of its own.
+    """``struct<objects, texts>`` of a body wrapped in an array of its own.
 
     The wrapped body parses to exactly two arrays, the second one empty, if it is
-    one array and nothing else.  ``values`` tells objects from texts that look
-    like one; ``texts`` keeps numbers as they were written.
+    one array and nothing else.  ``objects`` is null if an element is no object;
+    ``texts`` has the elements as they were written.
     """
     wrapped, strict = F.concat(F.lit("["), body, F.lit(",[]]")), {"allowSingleQuotes": "false"}
-    return F.struct(F.from_json(wrapped, "array<array<variant>>", strict).alias("values"),
+    return F.struct(F.from_json(wrapped, "array<array<struct<>>>", strict).alias("objects"),
                     F.from_json(wrapped, "array<array<string>>", strict).alias("texts"))
 
 
 def _json_objects(parsed: Column) -> Column:
     """The objects of a body parsed by ``_json_array`` as JSON texts, null unless it is one array of objects."""
-    values = parsed["values"]
-    alone = (F.size(values) == 2) & (F.size(F.get(values, F.lit(1))) == 0)
-    objects = F.forall(F.get(values, F.lit(0)), lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    return F.when(alone & objects, F.get(parsed["texts"], F.lit(0)))
+    objects = parsed["objects"]
+    alone = (F.size(objects) == 2) & (F.size(F.get(objects, F.lit(1))) == 0)
+    return F.when(alone & F.forall(F.get(objects, F.lit(0)), F.isnotnull), F.get(parsed["texts"], F.lit(0)))
 
 
 def json_elements(body: Column) -> Column:
@@ -135,9 +135,10 @@ def json_key_counts(files: DataFrame) -> DataFrame:
     shuffle carries one row per key per task.
     """
     accepted = files.where(file_format(F.col("path")) == "json")
-    pairs = json_records(accepted).select(
-        F.explode(F.from_json("record", "map<string,string>")).alias("json_key", "value")
-    )
+    cells = json_records(accepted).select(F.from_json("record", "map<string,string>").alias("cells"))
+    keys = F.map_keys("cells")
+    last = F.filter(F.map_entries("cells"), lambda e, i: F.array_position(F.reverse(keys), e["key"]) + i == F.size(keys))
+    pairs = cells.select(F.inline(last).alias("json_key", "value"))
     return pairs.groupBy("json_key").agg(
         F.count(F.lit(1)).alias("n_records"), F.count("value").alias("n_non_null")
     )
@@ -193,7 +194,7 @@ def csv_table(body: Column) -> Column:
 
 def _csv_well_formed(table: Column) -> Column:
     width = F.size(table["header"])
-    return table["header"].isNotNull() & ~F.exists(table["rows"], lambda r: F.size(r) > width)
+    return table["rows"].isNotNull() & ~F.exists(table["rows"], lambda r: F.size(r) > width)
 
 
 def _field(header: Column, row: Column, name: str) -> Column:
@@ -235,6 +236,18 @@ def _column_type(variant_type: str) -> str:
     return variant_type.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
 
 
+def as_variants(texts: DataFrame, column: str) -> DataFrame:
+    """``texts`` with the JSON of ``column`` as the VARIANT ``v``, in which the last value of a repeated key counts."""
+    conf, allowed = texts.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(allowed)
+    # Spark reads this setting when it analyses the expression, so it need not outlast this call.
+    conf.set(allowed, "true")
+    try:
+        return texts.withColumn("v", F.parse_json(column))
+    finally:
+        conf.set(allowed, before)
+
+
 def read_json_exports(files: DataFrame) -> DataFrame:
     """Rows of every accepted '.json' export with types inferred from the values.
 
@@ -243,9 +256,7 @@ def read_json_exports(files: DataFrame) -> DataFrame:
     aggregate whose result is one short type per key.  Keys a record lacks
     are null.  Columns follow ``source_path`` in key order.
     """
-    records = json_records(files.where(file_format(F.col("path")) == "json")).select(
-        "source_path", F.parse_json("record").alias("v")
-    )
+    records = as_variants(json_records(files.where(file_format(F.col("path")) == "json")), "record")
     cells = records.select("source_path", F.col("v").cast("map<string,variant>").alias("cells"))
     types = cells.select(F.explode("cells").alias("key", "value")).groupBy("key").agg(
         F.expr("schema_of_variant_agg(value)").alias("t")).orderBy("key").collect()
