@@ -11,7 +11,7 @@ from compare import assert_rows_equal
 from tripflow import TRIP_COLUMNS
 from tripflow.operators.aggregates import zone_totals
 from tripflow.plans import catalog, refresh as pipeline, tables
-from tripflow.plans.job import cli_preview, parse_flags, run_job, schedule_for
+from tripflow.plans.job import cli_preview, parse_flags, run_job
 
 TRIPS_SCHEMA = (
     "trip_id BIGINT, tpep_pickup_datetime TIMESTAMP, tpep_dropoff_datetime TIMESTAMP, trip_distance DOUBLE, "
@@ -191,11 +191,6 @@ def test_job_skips_later_tasks_when_notebook_fails(spark, source):
     assert seen == [7, 5] and zones.count() == 4
 
 
-def test_schedule():
-    assert schedule_for("prod") == {"interval": "1 day", "paused": False}
-    assert schedule_for("dev")["paused"] is True
-
-
 def test_new_rows_bound_reaches_the_scan(spark, sf001):
     from tripflow.sources.tables import TAXI_TRIPS, read_data_table
 

@@ -9,7 +9,7 @@ The job has three tasks over one (catalog, schema) target:
 3. the pipeline task refreshes the stored trips, then the zone totals.
 
 Tasks 2 and 3 depend only on task 1; when task 1 fails neither runs and no
-table changes.  The job is scheduled daily and paused outside production.
+table changes.
 """
 
 from __future__ import annotations
@@ -35,11 +35,6 @@ TASKS: dict[str, tuple[str, ...]] = {
 }
 
 
-def schedule_for(target: str) -> dict[str, object]:
-    """How the job is triggered in ``target``: daily, paused unless it is production."""
-    return {"interval": "1 day", "paused": target != "prod"}
-
-
 def notebook_preview(spark: SparkSession, params: Mapping[str, str], source: str = DEFAULT_SOURCE) -> DataFrame:
     """The notebook task: set the namespace from job parameters, then ten source rows."""
     use_namespace(spark, params["catalog"], params["schema"])
