@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import aggregates as agg
 from tripflow.operators.backfill import daily_zone_totals
 from tripflow.operators.dedupe import resent_files
-from tripflow.operators import estimates, history, matching, percentiles, quality
+from tripflow.operators import demand, estimates, history, matching, percentiles, publication, quality, travel
 from tripflow.operators.lookup import unlisted_pickup_zips as unlisted
 from tripflow.operators.lookup import zone_totals_all_levels as all_levels
 from tripflow.operators.lookup import zone_totals_by_borough as by_borough
@@ -243,6 +243,23 @@ def fare_estimates(spark: SparkSession, data_dir: str, held_back_from: datetime
     return estimates.fare_estimates(latest_versions(_trips(spark, data_dir)), held_back_from)
 
 
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime = HELD_BACK_FROM) -> DataFrame:
+    """Trips expected in each ZIP in each hour of the week from ``start`` on, from what was known by then."""
+    return demand.demand_forecast(_trips(spark, data_dir), read_data_table(spark, data_dir, ZIP_ZONES), start)
+
+
+def public_trip_release(spark: SparkSession, data_dir: str, k: int = publication.SMALLEST_GROUP) -> DataFrame:
+    """Trip counts and fare totals of groups of at least ``k`` trips, at the finest detail that has such groups."""
+    return publication.public_groups(latest_versions(_trips(spark, data_dir)), k)
+
+
+def zip_travel_times(spark: SparkSession, data_dir: str, min_trips: int = 3) -> DataFrame:
+    """Travel time between any two ZIPs that past trips connect, directly or by way of others."""
+    ensure_checkpoint_dir(spark)
+    trips, zips = latest_versions(_trips(spark, data_dir)), read_data_table(spark, data_dir, ZIP_ZONES)
+    return travel.travel_times(travel.direct_times(trips, zips, min_trips))
+
+
 def match_landing_trips(spark: SparkSession, data_dir: str, within_minutes: int = matching.WITHIN_MINUTES) -> DataFrame:
     """Every trip of the landing exports with the source trip that it most likely repeats."""
     return matching.match_trips(landing.trip_rows(_files(spark, data_dir)), latest_versions(_trips(spark, data_dir)), within_minutes)

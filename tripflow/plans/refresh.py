@@ -38,6 +38,8 @@ PIPELINE_TABLES = (TRIPS, ZONES)
 LOAD_COLUMN = "_load_id"
 # Zone totals of each load of trips.
 ZONE_LOADS = "_zone_loads"
+# Ids of trips that were erased on request (see ``erasure``) and stay out of every refresh.
+ERASED = "_erased_trips"
 
 # A user's table: its name, and a function that reads upstream tables by bare name and returns its rows.
 Definitions = Mapping[str, Callable[[SparkSession], DataFrame]]
@@ -65,6 +67,12 @@ def _source_frame(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return spark.read.table(source) if isinstance(source, str) else source
 
 
+def _without_erased(trips: DataFrame, schema: str, catalog: str) -> DataFrame:
+    if not trips.sparkSession.catalog.tableExists(qualified(catalog, schema, ERASED)):
+        return trips
+    return trips.join(stored(trips.sparkSession, ERASED, schema, catalog), "trip_id", "left_anti").select(*trips.columns)
+
+
 def refresh(
     spark: SparkSession,
     source: str | DataFrame,
@@ -87,7 +95,7 @@ def refresh(
     with namespace(spark, catalog, schema):
         for table in selection:
             if table == TRIPS:
-                trips = _source_frame(spark, source)
+                trips = _without_erased(_source_frame(spark, source), schema, catalog)
                 load = run_id()
                 materialize(trips.withColumn(LOAD_COLUMN, F.lit(load)), TRIPS, schema, catalog,
                             partition_by=LOAD_COLUMN)
@@ -191,7 +199,7 @@ def incremental_refresh(
     last refresh (see ``adapt_columns``).
     """
     ensure_checkpoint_dir(spark)
-    source_rows = adapt_columns(spark, _source_frame(spark, source), schema, catalog)
+    source_rows = _without_erased(adapt_columns(spark, _source_frame(spark, source), schema, catalog), schema, catalog)
     write = _trips_write(spark, schema, catalog)
     known = spark.catalog.tableExists(qualified(catalog, schema, ZONE_LOADS)) and {
         r.trips_write for r in stored(spark, ZONE_LOADS, schema, catalog).select("trips_write").distinct().limit(2).collect()}

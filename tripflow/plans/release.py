@@ -38,6 +38,9 @@ def release(
     pointer = qualified(catalog, schema, f"{validate_name(name)}__current")
     if not spark.catalog.tableExists(pointer):
         _point(spark, pointer, "none")
+    for table in tables:
+        if spark.catalog.tableExists(qualified(catalog, schema, table)) and not spark.catalog.tableExists(_files(table, schema, catalog)):
+            raise ValueError(f"{catalog}.{schema}.{table} exists and does not belong to a set")
     copy = "b" if spark.read.table(pointer).first()[0] == "a" else "a"
 
     def written(table: str) -> DataFrame:

@@ -42,12 +42,7 @@ def materialize(
     current = _property(spark, view, _VERSION_KEY) if spark.catalog.tableExists(view) else None
     version = f"{name}__vb" if current and _suffix(current) == "va" else f"{name}__va"
     target = qualified(catalog, schema, version)
-    folder = spark.sql(f"DESCRIBE SCHEMA `{catalog}`.`{schema}`").where("info_name = 'Location'").first().info_value
-    # With its path given, a table whose last write was cut off can be written again.
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{folder.rstrip('/')}/{version}")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(target)
+    _write_copy(df, version, schema, catalog, partition_by)
     columns = ", ".join(f"`{c}`" for c in df.columns if c != partition_by)
     spark.sql(
         f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_VERSION_KEY}' = '{_suffix(version)}', '{_WRITE_KEY}' = '{run_id()}') "
@@ -56,6 +51,24 @@ def materialize(
     return spark.read.table(view)
 
 
+def _write_copy(df: DataFrame, version: str, schema: str, catalog: str, partition_by: str | None = None) -> None:
+    spark = df.sparkSession
+    folder = spark.sql(f"DESCRIBE SCHEMA `{catalog}`.`{schema}`").where("info_name = 'Location'").first().info_value
+    # With its path given, a table whose last write was cut off can be written again.
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{folder.rstrip('/')}/{version}")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(qualified(catalog, schema, version))
+
+
+def clear_previous(spark: SparkSession, name: str, schema: str, catalog: str = SESSION_CATALOG) -> None:
+    """Empty the copy that a stored table read before its last write, so that no old rows stay in its files."""
+    version = f"{name}__{'va' if _suffix(current_version(spark, name, schema, catalog)) == 'vb' else 'vb'}"
+    if spark.catalog.tableExists(qualified(catalog, schema, version)):
+        columns = spark.read.table(qualified(catalog, schema, version)).schema
+        _write_copy(spark.createDataFrame([], columns), version, schema, catalog)
+
+
 def _suffix(version: str) -> str:
     """``va`` or ``vb``.  Only this is kept: Spark hides properties that hold a word like "url", as table names may."""
     return version.rstrip("`")[-2:]
