@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from tripflow.llm.decontaminate import find_items
+from tripflow.llm.decontaminate import ItemScanner, find_items
 
 DOCS = "doc_id long, text string, items string"
 ITEMS = "item_id long, text string"
@@ -63,3 +63,12 @@ def test_empty_tables(spark):
     rows = find_items(spark.createDataFrame([(1, "a b", "x")], DOCS), none).collect()
     assert [(r.n_words, r.hits, r["items"]) for r in rows] == [(2, [], [])]
     assert find_items(spark.createDataFrame([], DOCS), none).count() == 0
+
+
+def test_items_with_very_many_different_words():
+    items = [(str(i), " ".join(f"w{n}" for n in range(i * 100, i * 100 + 100))) for i in range(700)]
+    scanner = ItemScanner(items, 10)
+    for item_id, text in items[:3] + items[550:560] + items[-3:]:
+        n_words, hits, found = scanner.scan(f"Before it: {text.upper()}, unknown")
+        assert (n_words, [h["word"] for h in hits], found) == (103, list(range(2, 102)), [item_id])
+    assert scanner.scan(" ".join(f"w{n}" for n in range(95, 104)))[1:] == ([], [])

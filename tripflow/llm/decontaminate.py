@@ -7,9 +7,11 @@ scanned once for all of them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from array import array
+from itertools import repeat
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from tripflow.llm.batches import make_once, map_batches
 from tripflow.sources.tables import read_data_table
 
 WINDOW_WORDS = 10
-#: Bytes of item text that one automaton holds, at about half a kilobyte of memory for each.
-AUTOMATON_BYTES = 500_000
+#: Bytes of item text that one automaton holds, at about 60 bytes of memory for each.
+AUTOMATON_BYTES = 4_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
@@ -31,49 +33,48 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-def _joined(words: Iterable[bytes]) -> str:
-    """Words with a space on either side of each, one character per byte as the automaton needs."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
 class ItemScanner:
-    """Finds the windows of a set of items in a text."""
+    """Finds the windows of a set of items in a text.
+
+    To the automaton every word of the items is one character, so a window takes
+    ten steps whatever its words are, and an offset is a word's position.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
-        owners: dict[str, set[str]] = {}
-        length: dict[str, int] = {}
-        for item_id, text in items:
-            words = normal_words(text)
-            for start in range(max(1, len(words) - window + 1) if words else 0):
-                part = words[start : start + window]
-                key = _joined(part)
-                length[key] = len(part)
-                owners.setdefault(key, set()).update([] if item_id is None else [item_id])
-        self.automaton = ahocorasick.Automaton()
-        for key, ids in owners.items():
-            self.automaton.add_word(key, (len(key), length[key], frozenset(ids)))
+        self.names = [item_id for item_id, _ in items]
+        self.letters: dict[bytes, str] = {}
+        numbers: dict[str, int] = {}
+        found, owners = array("q"), array("q")
+        for item, (_, text) in enumerate(items):
+            line = "".join([self.letters.setdefault(w, chr(1 + len(self.letters))) for w in normal_words(text)])
+            own = {numbers.setdefault(line[start : start + window], len(numbers))
+                   for start in range(max(1, len(line) - window + 1) if line else 0)}
+            found.extend(own)
+            owners.extend([item] * len(own))
+        self.lengths = np.fromiter(map(len, numbers), dtype=np.int32, count=len(numbers))
+        # The items with window n are owners[ends[n] : ends[n + 1]].
+        self.owners = np.asarray(owners)[np.argsort(found, kind="stable")]
+        self.ends = np.concatenate([[0], np.cumsum(np.bincount(found, minlength=len(numbers)))]) if found else np.zeros(1, dtype=np.int64)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for part, number in numbers.items():
+            self.automaton.add_word(part, number)
         self.automaton.make_automaton()
 
     def scan(self, text: str | None) -> tuple[int, list[dict[str, int]], list[str]]:
         """The number of words; each word in any window with its offsets in the text as given; the items found."""
         words = normal_words(text)
-        if not words or not len(self.automaton):
+        if not words or not self.letters:
+            return len(words), [], []
+        found = list(self.automaton.iter("".join(map(self.letters.get, words, repeat("\0")))))
+        if not found:
             return len(words), [], []
-        line = _joined(words)
         hits: set[int] = set()
-        items: set[str] = set()
-        word, at = 0, 0
-        for end, (size, length, ids) in self.automaton.iter(line):
-            start = end + 1 - size
-            if start >= at:
-                word += line.count(" ", at, start)
-            else:
-                word -= line.count(" ", start, at)
-            at = start
-            hits.update(range(word, word + length))
-            items |= ids
-        spans = [m.span() for m in _WORD.finditer(text)] if hits else []
-        return len(words), [{"word": w, "start": spans[w][0], "end": spans[w][1]} for w in sorted(hits)], sorted(items)
+        for end, number in found:
+            hits.update(range(end + 1 - int(self.lengths[number]), end + 1))
+        owners = {i for n in {n for _, n in found} for i in self.owners[self.ends[n] : self.ends[n + 1]].tolist()}
+        spans = [m.span() for m in _WORD.finditer(text)]
+        return (len(words), [{"word": w, "start": spans[w][0], "end": spans[w][1]} for w in sorted(hits)],
+                sorted({self.names[i] for i in owners} - {None}))
 
 
 def _scanner(shared: tuple[list[tuple[str | None, str]], int]) -> ItemScanner:
