@@ -24,6 +24,7 @@ ANCHOR_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r "])
 #: Low bits of a sequence's hash that hold its position instead while the smallest is sought.
 _PLACE = (1 << 20) - 1
@@ -62,12 +63,12 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive words."""
+def _sequences(hashes: np.ndarray, size: int, base: np.uint64 = _BASE) -> np.ndarray:
+    """A hash of each run of ``size`` consecutive words; another odd ``base`` gives an independent one."""
     count = len(hashes) - size + 1
     total = np.zeros(count, dtype=np.uint64)
     for at in range(size):
-        total = total * _BASE + hashes[at : at + count]
+        total = total * base + hashes[at : at + count]
     return _mix(total)
 
 
@@ -140,9 +141,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     1. Each text names its anchors, about one for eight words.  A count finds
        those that occur once, which rules out most windows.
-    2. The other windows are grouped by a 64-bit hash to find where each starts
-       first.  Both groupings aggregate before the shuffle, so a passage that a
-       third of the texts share arrives as one row per task.
+    2. The other windows are grouped by two hashes, 96 bits together, to find
+       where each starts first: among 10^13 windows, two different ones are taken
+       for equal with a chance below 1 in 1000.  Both groupings aggregate before
+       the shuffle, so a passage that a third of the texts share arrives as one
+       row per task.
     3. Each text drops the windows that are neither ruled out nor first.
 
     Null and short texts have no windows and keep their words.  Rows repeated
@@ -165,7 +168,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = counted.filter("n = 1").groupBy("id").agg(F.collect_list("place").alias("single")).checkpoint()
 
     def windows(batch: pa.RecordBatch) -> dict[str, list]:
-        hashes, starts, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
+        hashes, checks, starts, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)], []
         for row_id, text, known in zip(batch.column("id"), batch.column("text").to_pylist(), number_lists(batch.column("single"))):
             found = Windows(text if row_id.is_valid else None, window)
             shared = found.shared(known)
@@ -173,13 +176,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 own, first = np.unique(_sequences(found.hashes, window)[shared], return_index=True)
                 hashes.append(own)
                 starts.append(shared[first])
+                checks.append((_sequences(found.hashes, window, _SECOND_BASE)[starts[-1]] >> np.uint64(32)).astype(np.uint32).view(np.int32))
             sizes.append(len(hashes[-1]) if len(shared) else 0)
         rows = np.repeat(np.arange(len(sizes)), sizes)
-        return {"hash": _signed(np.concatenate(hashes)), "id": batch.column("id").take(pa.array(rows)),
+        return {"hash": _signed(np.concatenate(hashes)), "check": np.concatenate(checks), "id": batch.column("id").take(pa.array(rows)),
                 "start": np.concatenate(starts).astype(np.int32)}
 
     marked = docs.join(single, "id", "left")
-    first = map_batches(marked, windows, f"hash long, id {id_type}, start int").groupBy("hash").agg(
+    first = map_batches(marked, windows, f"hash long, check int, id {id_type}, start int").groupBy("hash", "check").agg(
         F.min_by("start", "id").alias("start"), F.min("id").alias("id"))
     kept = first.groupBy("id").agg(F.collect_list("start").alias("first"))
 
