@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from itertools import repeat
+from itertools import chain, count, repeat
 
 import ahocorasick
 import numpy as np
@@ -20,9 +20,11 @@ from tripflow.llm.batches import make_once, map_batches
 from tripflow.sources.tables import read_data_table
 
 WINDOW_WORDS = 10
-#: Bytes of item text that one automaton holds, at about 60 bytes of memory for each.
-AUTOMATON_BYTES = 4_000_000
+#: Bytes of item text that one automaton holds, at about 150 bytes of memory for each.
+AUTOMATON_BYTES = 2_000_000
 
+#: Characters to choose from at each place of a word's code; a search step looks through up to so many.
+_CODE_BASE = 32
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -33,25 +35,34 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
+def _code(number: int, width: int) -> str:
+    """A word's number in ``width`` characters, the first from a range of its own, so that no match starts inside a word."""
+    digits = [number // _CODE_BASE**place % _CODE_BASE for place in range(width)]
+    return chr(1 + digits[0]) + "".join([chr(1 + _CODE_BASE + d) for d in digits[1:]])
+
+
 class ItemScanner:
     """Finds the windows of a set of items in a text.
 
-    To the automaton every word of the items is one character, so a window takes
-    ten steps whatever its words are, and an offset is a word's position.
+    The automaton reads words as short codes of one width, which take fewer steps
+    and less memory than their letters, and tell a word's position from an offset.
     """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.names = [item_id for item_id, _ in items]
-        self.letters: dict[bytes, str] = {}
+        texts = [normal_words(text) for _, text in items]
+        different = dict.fromkeys(chain.from_iterable(texts))
+        self.width = width = next(n for n in count(1) if _CODE_BASE**n >= len(different))
+        self.codes = {w: _code(n, width) for n, w in enumerate(different)}
         numbers: dict[str, int] = {}
         found, owners = array("q"), array("q")
-        for item, (_, text) in enumerate(items):
-            line = "".join([self.letters.setdefault(w, chr(1 + len(self.letters))) for w in normal_words(text)])
-            own = {numbers.setdefault(line[start : start + window], len(numbers))
-                   for start in range(max(1, len(line) - window + 1) if line else 0)}
+        for item, words in enumerate(texts):
+            line = "".join([self.codes[w] for w in words])
+            own = {numbers.setdefault(line[start * width : (start + window) * width], len(numbers))
+                   for start in range(max(1, len(words) - window + 1) if words else 0)}
             found.extend(own)
             owners.extend([item] * len(own))
-        self.lengths = np.fromiter(map(len, numbers), dtype=np.int32, count=len(numbers))
+        self.lengths = np.fromiter(map(len, numbers), dtype=np.int32, count=len(numbers)) // width
         # The items with window n are owners[ends[n] : ends[n + 1]].
         self.owners = np.asarray(owners)[np.argsort(found, kind="stable")]
         self.ends = np.concatenate([[0], np.cumsum(np.bincount(found, minlength=len(numbers)))]) if found else np.zeros(1, dtype=np.int64)
@@ -63,14 +74,15 @@ class ItemScanner:
     def scan(self, text: str | None) -> tuple[int, list[dict[str, int]], list[str]]:
         """The number of words; each word in any window with its offsets in the text as given; the items found."""
         words = normal_words(text)
-        if not words or not self.letters:
+        if not words or not self.codes:
             return len(words), [], []
-        found = list(self.automaton.iter("".join(map(self.letters.get, words, repeat("\0")))))
+        found = list(self.automaton.iter("".join(map(self.codes.get, words, repeat("\0" * self.width)))))
         if not found:
             return len(words), [], []
         hits: set[int] = set()
-        for end, number in found:
-            hits.update(range(end + 1 - int(self.lengths[number]), end + 1))
+        for offset, number in found:
+            end = (offset + 1) // self.width
+            hits.update(range(end - int(self.lengths[number]), end))
         owners = {i for n in {n for _, n in found} for i in self.owners[self.ends[n] : self.ends[n + 1]].tolist()}
         spans = [m.span() for m in _WORD.finditer(text)]
         return (len(words), [{"word": w, "start": spans[w][0], "end": spans[w][1]} for w in sorted(hits)],
