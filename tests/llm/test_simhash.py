@@ -102,3 +102,12 @@ def test_null_and_repeated_ids(spark):
     rows = [(None, "alone here", "x"), (None, long, "x"), (7, long, "x"), (7, long, None), (7, "other words", "x"), (9, "other words", "x")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 7), (7, 7), (7, 7), (7, 7), (9, 7)]
+
+
+def test_links_are_found_without_a_broadcast_of_buckets(spark, capsys):
+    links = near_links(spark.createDataFrame([(p,) for p in planted_prints()], "print long"))
+    assert links.collect()
+    capsys.readouterr()
+    links.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -12,17 +12,18 @@ def _stars(links: DataFrame, smaller_only: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest node around it.
 
     With ``smaller_only`` a node passes on its smaller neighbours, otherwise its
-    larger ones.  Doing both in turn makes every component a star.
+    larger ones.  Doing both in turn makes every component a star.  The joins are
+    sort-merge joins, since a broadcast would bring a side through the driver.
     """
     sides = links.select(F.col("a").alias("node"), F.col("b").alias("near"))
     if not smaller_only:
         sides = sides.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("near")))
     centre = sides.groupBy("node").agg(F.min("near").alias("least"))
     if smaller_only:
-        moved = sides.join(centre, "node").select(F.col("near").alias("a"), F.col("least").alias("b"))
+        moved = sides.join(centre.hint("merge"), "node").select(F.col("near").alias("a"), F.col("least").alias("b"))
         moved = moved.unionByName(centre.select(F.col("node").alias("a"), F.col("least").alias("b")))
     else:
-        moved = sides.filter("near > node").join(centre, "node").select(
+        moved = sides.filter("near > node").join(centre.hint("merge"), "node").select(
             F.col("near").alias("a"), F.least("node", "least").alias("b"))
     return moved.filter("a != b").distinct()
 

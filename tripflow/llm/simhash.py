@@ -95,6 +95,9 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE, paired_bucket: int
     the radius away, and those that share a point are linked to the smallest of
     them: two fingerprints are within the radius, which must be even, exactly if
     such a point exists.
+
+    Buckets and points grow with the table, so their joins are sort-merge joins
+    whatever size Spark expects: a broadcast would pass through the driver.
     """
     if radius % 2:
         raise ValueError("the radius must be even")
@@ -103,18 +106,18 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE, paired_bucket: int
     keys = F.array(*(F.col("print").bitwiseAND(F.lit(_signed(m))) for m in masks))
     buckets = prints.select("print", F.posexplode(keys).alias("table", "key"))
     shared = buckets.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    crowded = buckets.join(shared, ["table", "key"]).checkpoint()
+    crowded = buckets.join(shared.hint("merge"), ["table", "key"]).checkpoint()
 
     small = crowded.filter(F.col("size") <= paired_bucket)
     other = small.select("table", "key", F.col("print").alias("other"))
-    pairs = small.join(other, ["table", "key"]).filter(
+    pairs = small.join(other.hint("merge"), ["table", "key"]).filter(
         (F.col("print") > F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= radius))
 
     flips = spark.createDataFrame(_halfway_flips(masks, radius), "table int, flip long")
     points = crowded.filter(F.col("size") > paired_bucket).join(F.broadcast(flips), "table").select(
         "table", "print", F.col("print").bitwiseXOR(F.col("flip")).alias("point"))
     least = points.groupBy("table", "point").agg(F.min("print").alias("other"))
-    met = points.join(least, ["table", "point"]).filter("print != other")
+    met = points.join(least.hint("merge"), ["table", "point"]).filter("print != other")
     return pairs.select(F.col("print").alias("a"), F.col("other").alias("b")).unionByName(
         met.select(F.col("print").alias("a"), F.col("other").alias("b"))).distinct()
 
@@ -141,11 +144,11 @@ def near_duplicates(
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     prints = rows.groupBy("print").agg(F.min("id").alias("first_id"))
-    groups = prints.join(
-        connected_components(near_links(prints.select("print"), radius, paired_bucket)).withColumnRenamed("node", "print"),
-        "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
+    linked = connected_components(near_links(prints.select("print"), radius, paired_bucket)).withColumnRenamed("node", "print")
+    # As in near_links, no side of these joins stays small enough to broadcast.
+    groups = prints.join(linked.hint("merge"), "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
     named = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(groups.join(named, "root").select("print", "component_id"), "print").select(
+    return rows.join(groups.join(named.hint("merge"), "root").select("print", "component_id").hint("merge"), "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
