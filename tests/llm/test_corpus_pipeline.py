@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from tripflow.llm.batches import only_ids
 
 
 def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, tmp_path):
@@ -41,3 +42,13 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(result) == left[-1]
     assert result[10].text == clean[0] and len(result[10].ids) > 60
+
+
+def test_rows_are_selected_without_a_broadcast_of_ids(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    kept = only_ids(docs, docs.filter("doc_id is null or doc_id = 2").distinct())
+    assert sorted(r.text for r in kept.collect()) == ["b", "c", "d"]
+    capsys.readouterr()
+    kept.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -44,8 +44,11 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, list]]
 
 
 def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """All rows of ``docs`` whose id is in ``ids``, every column kept; null is an id like any other."""
-    wanted = ids.select(F.col(id_col).alias("_wanted"))
+    """All rows of ``docs`` whose id is in ``ids``, every column kept; null is an id like any other.
+
+    ``ids`` may be as long as ``docs``, so it is never broadcast.
+    """
+    wanted = ids.select(F.col(id_col).alias("_wanted")).hint("merge")
     return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_wanted"]), "left_semi")
 
 
