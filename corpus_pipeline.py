@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, decontaminate, exact_dedup, language, simhash
 from tripflow.llm.batches import only_ids
-from tripflow.session import run_id, work_root
+from tripflow.session import ensure_checkpoint_dir, run_id, work_root
 from tripflow.sources.tables import read_data_table
 
 
@@ -56,7 +56,9 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    ensure_checkpoint_dir(spark)
+    # In one task, both steps would run a Python worker each, and both workers would stay in memory.
+    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary).checkpoint(), vocabulary)
 
 
 STAGES = [

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import gc
 import random
 
 import corpus_pipeline
-from tripflow.llm.batches import only_ids
+from tripflow.llm.batches import map_batches, only_ids
+from tripflow.llm.language import ContextTrees, identify_languages, learn_languages
 
 
 def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, tmp_path):
@@ -52,3 +54,22 @@ def test_rows_are_selected_without_a_broadcast_of_ids(spark, capsys):
     kept.explain()
     plan = capsys.readouterr().out.split("Initial Plan")[0]
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_workers_let_go_of_the_models_of_earlier_stages(spark):
+    docs = spark.range(16).selectExpr("id as doc_id", "'some words' as text", "'en' as lang").repartition(8)
+    assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs)).collect()} == {"en"}
+
+    def models(batch):
+        return {"n": [sum(isinstance(x, ContextTrees) for x in gc.get_objects())] * batch.num_rows}
+
+    assert {r.n for r in map_batches(docs, models, "n long").collect()} == {0}
+
+
+def test_token_ids_need_one_python_worker_for_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words"), (None, None)], "doc_id long, text string")
+    result = corpus_pipeline.token_ids(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in result.collect()} == {(1, "some words"), (None, "")}
+    capsys.readouterr()
+    result.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,24 @@ from pyspark.sql.types import StructType
 
 #: Rows whose results a worker holds at once.
 _STEP_ROWS = 1000
-#: What this Python worker made last, by what it was made with and from.
-_made: dict[tuple[Broadcast, Callable | None], Any] = {}
+#: What this Python worker made from broadcast values, for as long as it has them.
+_made: WeakKeyDictionary[Broadcast, dict[Callable, Any]] = WeakKeyDictionary()
 
 
 def make_once(shared: Broadcast, make: Callable[[Any], Any] | None = None) -> Any:
     """A broadcast value, or what ``make`` gives for it, made once in a Python worker.
 
-    Spark uses a worker again for later stages, so it holds only the latest:
-    the models of all stages together would not fit beside an executor's heap.
+    Spark uses a worker again for later stages, where it drops the broadcasts
+    that a task does not use.  What was made from them goes at the same time, also
+    if the later stage makes nothing: the models of earlier stages would not fit
+    beside an executor's heap.
     """
-    if (shared, make) not in _made:
-        _made.clear()
-        _made[shared, make] = make(shared.value) if make else shared.value
-    return _made[shared, make]
+    if make is None:
+        return shared.value
+    made = _made.setdefault(shared, {})
+    if make not in made:
+        made[make] = make(shared.value)
+    return made[make]
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:

@@ -113,7 +113,9 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE, paired_bucket: int
     pairs = small.join(other.hint("merge"), ["table", "key"]).filter(
         (F.col("print") > F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= radius))
 
-    flips = spark.createDataFrame(_halfway_flips(masks, radius), "table int, flip long")
+    # Spark reads an Arrow table without Python workers, which would stay in memory beside the heap.
+    tables, flips = zip(*_halfway_flips(masks, radius))
+    flips = spark.createDataFrame(pa.table({"table": pa.array(tables, pa.int32()), "flip": pa.array(flips, pa.int64())}))
     points = crowded.filter(F.col("size") > paired_bucket).join(F.broadcast(flips), "table").select(
         "table", "print", F.col("print").bitwiseXOR(F.col("flip")).alias("point"))
     least = points.groupBy("table", "point").agg(F.min("print").alias("other"))
