@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import date, datetime, timedelta, timezone
 from statistics import median
 
@@ -66,7 +67,7 @@ def _made_up_matches():
     return trips, landed + landed[:20]
 
 
-@pytest.mark.parametrize("slot_minutes", [10, 60])
+@pytest.mark.parametrize("slot_minutes", [4, 10, 60])
 def test_matches_equal_comparing_all_pairs(spark, slot_minutes):
     trips, landed = _made_up_matches()
     got = match_trips(spark.createDataFrame(landed, LANDED), spark.createDataFrame(trips, TRIPS), slot_minutes=slot_minutes)
@@ -78,6 +79,14 @@ def test_matches_equal_comparing_all_pairs(spark, slot_minutes):
     assert_rows_equal(naive(got.collect()), naive(expected))
 
 
+def test_matching_shuffles_plain_columns_only(spark, capsys):
+    trips, landed = _made_up_matches()
+    match_trips(spark.createDataFrame(landed, LANDED), spark.createDataFrame(trips, TRIPS)).explain(mode="formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(pickup_zip", capsys.readouterr().out)
+    assert [set(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [
+        {"row", "source_path", "pickup_zip", "slot", "at", "fare_amount", "trip_id"}]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_landing_matches_equal_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

match_landing_trips: shuffle each trip once by ZIP and time, as plain columns

Symptom: Matching landing rows to trips shuffled 3.4 times the bytes of its input, most of it in the step that groups both sides by ZIP and time slot.
Evidence: On 0.12 GB that step got 5.2 million rows (236 MB): trips near a slot's edge were copied into the next slot, every landing row was sent three times with its file path, and the shuffle also carried structs made only for comparing.
Fix: Trips stay in their own slot and the fewer landing rows look into each slot they reach; range windows count the trips in reach without extra rows, and rows are dealt out before the structs are made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 568 s, shuffle 4.00 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 646 -> 981 MB; at 6 GB of input CPU 2373 -> 2131 s, shuffle 24.06 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 856 -> 948 MB; with hot keys, at 1 GB of input CPU 591 -> 577 s, shuffle 3.97 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 646 -> 981 MB.

@@ -4,7 +4,7 @@ Exports often carry no trip id, so a row is matched by pickup ZIP and time.  No
 pairs of rows are made: both sides are put in order of time, and one pass in each
 direction carries along the last trip seen and how many there were.  The order is
 cut into time slots, so that a ZIP with a large share of all trips is dealt to
-many tasks; trips near the edge of a slot are also seen from the next one.
+many tasks; a landing row near the edge of a slot also looks into the next one.
 """
 
 from __future__ import annotations
@@ -45,29 +45,28 @@ def match_trips(landed: DataFrame, trips: DataFrame, within_minutes: int = WITHI
     rows = landed.select(*own).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     at = F.unix_micros("tpep_pickup_datetime")
     slot = lambda time: F.floor(time / F.lit(width)).cast("long")
-    trip = F.struct(at.alias("at"), "trip_id", F.col("fare_amount").alias("fare"))
     known = F.col("tpep_pickup_datetime").isNotNull() & F.col("pickup_zip").isNotNull()
-    # Each row looks around at three moments: just before its first candidate, at its own time, and after its last one.
-    moments = F.array(*[F.struct(F.lit(order).alias("order"), (at + shift).alias("at")) for order, shift in ((0, -reach), (2, 0), (3, reach))])
-    looks = rows.where(known).select("pickup_zip", slot(at).alias("slot"), "row", F.struct(*own).alias("own"), F.inline(moments))
-    seen = trips.where(known).select(
-        "pickup_zip", F.explode(F.sequence(slot(at - reach), slot(at + reach))).alias("slot"), F.lit(1).alias("order"), at.alias("at"),
-        trip.alias("trip"))
-    line = looks.unionByName(seen, allowMissingColumns=True)
-    place = Window.partitionBy("pickup_zip", "slot")
-    forwards = place.orderBy("at", "order").rowsBetween(Window.unboundedPreceding, 0)
-    backwards = place.orderBy(F.desc("at"), "order").rowsBetween(Window.unboundedPreceding, 0)
-    # Of trips at one time, the smallest id comes first in both directions.
-    rank = lambda trip_id: F.when(F.col("trip").isNotNull(), F.struct(F.col("trip.at"), trip_id))
-    earlier = F.max_by("trip", rank(F.bitwise_not(F.col("trip.trip_id")))).over(forwards)
-    later = F.min_by("trip", rank(F.col("trip.trip_id"))).over(backwards)
-    line = line.select("row", "own", "order", "at", F.count("trip").over(forwards).alias("n"), earlier.alias("earlier"), later.alias("later"))
-    when = lambda order, value: F.max(F.when(F.col("order") == order, value))
-    near = lambda side: F.when(F.abs(F.col(f"{side}.at") - F.col("at")) <= reach, F.struct(
-        F.abs(F.col(f"{side}.at") - F.col("at")).alias("apart"), F.col(f"{side}.trip_id"), F.col(f"{side}.at"), F.col(f"{side}.fare")))
-    found = line.where("row IS NOT NULL").groupBy("row").agg(
-        F.any_value("own").alias("own"), (when(3, F.col("n")) - when(0, F.col("n"))).alias("n_candidates"),
-        when(2, F.least(near("earlier"), near("later"))).alias("best"))
+    # A trip is in one slot only, and a landing row looks into every slot that it reaches: trips are usually the many.
+    looks = rows.where(known).select(
+        "row", "source_path", "pickup_zip", F.explode(F.sequence(slot(at - reach), slot(at + reach))).alias("slot"), at.alias("at"), "fare_amount")
+    seen = trips.where(known).select("trip_id", "pickup_zip", slot(at).alias("slot"), at.alias("at"), "fare_amount")
+    # Dealt out here and not by the windows, whose shuffle would also carry the structs that they compare.
+    line = looks.unionByName(seen, allowMissingColumns=True).repartition("pickup_zip", "slot")
+    place, is_trip = Window.partitionBy("pickup_zip", "slot"), F.col("row").isNull()
+    until = lambda shift: place.orderBy("at").rangeBetween(Window.unboundedPreceding, shift)
+    since = place.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+    n_until = lambda shift: F.count(F.when(is_trip, 1)).over(until(shift))
+    # Of trips at one time, both directions take the smallest id.
+    earlier = F.max(F.when(is_trip, F.struct("at", F.bitwise_not("trip_id").alias("not_id"), "fare_amount"))).over(until(0))
+    later = F.min(F.when(is_trip, F.struct("at", "trip_id", "fare_amount"))).over(since)
+    line = line.select(*looks.drop("slot").columns, (n_until(reach) - n_until(-reach - 1)).alias("n"), earlier.alias("earlier"), later.alias("later"))
+    near = lambda trip, trip_id: F.when(F.abs(trip["at"] - F.col("at")) <= reach, F.struct(
+        F.abs(trip["at"] - F.col("at")).alias("apart"), trip_id.alias("trip_id"), trip["at"].alias("at"), trip["fare_amount"].alias("fare")))
+    earlier, later = F.col("earlier"), F.col("later")
+    found = line.where(~is_trip).groupBy("row").agg(
+        F.any_value(F.struct("source_path", F.timestamp_micros("at").alias("tpep_pickup_datetime"), "pickup_zip", "fare_amount")).alias("own"),
+        F.sum("n").alias("n_candidates"),
+        F.min(F.least(near(earlier, F.bitwise_not(earlier["not_id"])), near(later, later["trip_id"]))).alias("best"))
     matched = found.select(
         "own.*", "n_candidates", F.col("best.trip_id").alias("matched_trip_id"),
         F.timestamp_micros("best.at").alias("matched_pickup"), F.col("best.fare").alias("matched_fare"))
