@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_rows_equal
 from tripflow import jobs
 from tripflow.operators.versions import latest_versions
 from tripflow.plans.catalog import new_namespace
-from tripflow.plans.load import CLEAN_TRIPS, CLEAN_ZONES, REFUSED_FILES, REFUSED_TRIPS, load_clean
+from tripflow.plans.load import CLEAN_TRIPS, CLEAN_ZONES, REFUSED_FILES, REFUSED_TRIPS, load_clean, resent_by_format
 from tripflow.sources import landing
 from tripflow.sources.tables import read_data_table
 
@@ -50,6 +51,29 @@ def test_rows_and_files_are_sorted_out(spark):
     assert [tuple(r) for r in spark.read.table(f"{schema}.{CLEAN_ZONES}").collect()] == [(10, 5.0)]
 
 
+def test_each_landing_file_is_read_twice(spark):
+    reads, bodies = spark.sparkContext.accumulator(0), {path: body for path, body, _ in LANDED}
+
+    @F.udf("string")
+    def body(path):
+        reads.add(1)
+        return bodies[path]
+
+    files = spark.createDataFrame(LANDED, FILES).withColumn("body", body("path"))
+    load_clean(spark, spark.createDataFrame(LOG, TRIPS), files, new_namespace(spark, "load"))
+    # Once to find re-sent files, and once to parse the others.
+    assert 0 < reads.value <= 2 * len(LANDED)
+
+
+def test_resent_files_have_an_earlier_one_of_the_same_format(spark):
+    # Made-up files: bodies that are null or empty, one text in two formats, one file listed twice, files without a format or a path.
+    rows = [("a.json", None, T0), ("b.json", None, T0 + timedelta(1)), ("c.csv", None, T0), ("d.json", "", T0), ("e.JSON", "", T0),
+            ("f.csv", "x", T0), ("g.json", "x", T0), ("h.csv", "x", T0 + timedelta(1)), ("h.csv", "x", T0 + timedelta(1)),
+            ("i.txt", "y", T0), ("j.txt", "y", T0), (None, "x", T0 - timedelta(1))]
+    resent = resent_by_format(spark.createDataFrame(rows, FILES))
+    assert sorted(r.path for r in resent.collect()) == ["b.json", "e.JSON", "h.csv", "h.csv"]
+
+
 @pytest.mark.parametrize("stop", TABLES)
 def test_a_stop_leaves_the_old_set(spark, stop):
     schema = new_namespace(spark, "load")

@@ -11,7 +11,7 @@ group is very large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.session import ensure_checkpoint_dir
@@ -26,19 +26,22 @@ WHERE path <> first_path
 """
 
 
-def body_digest(files: DataFrame) -> DataFrame:
-    """``(path, landed_at, digest)`` where equal digests mean byte-identical bodies."""
-    digest = F.concat_ws(":", F.sha2(F.col("body"), 256), F.octet_length("body").cast("string"))
+def body_digest(files: DataFrame, kind: Column | None = None) -> DataFrame:
+    """``(path, landed_at, digest)`` where equal digests mean byte-identical bodies, of files of one ``kind`` if given."""
+    digest = F.concat_ws(":", F.sha2(F.col("body"), 256), F.octet_length("body").cast("string"), *([] if kind is None else [kind]))
     return files.select("path", "landed_at", digest.alias("digest"))
 
 
-def resent_files(files: DataFrame) -> DataFrame:
-    """``(path, first_path)`` for every file that repeats the body of an earlier file."""
+def resent_files(files: DataFrame, kind: Column | None = None) -> DataFrame:
+    """``(path, first_path)`` for every file that repeats the body of an earlier file.
+
+    With ``kind``, a text that is never null, only files of the same kind are compared.
+    """
     # Hash every body once: the digests (a few dozen bytes per file) are
     # checkpointed to the shared checkpoint folder and both sides of the join
     # read them, instead of scanning and hashing the bodies twice.
     ensure_checkpoint_dir(files.sparkSession)
-    keyed = body_digest(files).checkpoint(eager=True)
+    keyed = body_digest(files, kind).checkpoint(eager=True)
     first = keyed.groupBy("digest").agg(
         F.min(F.struct("landed_at", "path")).getField("path").alias("first_path"),
         F.count(F.lit(1)).alias("n_files"),

@@ -37,7 +37,7 @@ def refusal() -> Column:
 def resent_by_format(files: DataFrame) -> DataFrame:
     """``path`` of the files that repeat an earlier file of the same format."""
     fmt = landing.file_format(F.col("path"))
-    return resent_files(files.where(fmt == "json")).unionByName(resent_files(files.where(fmt == "csv"))).select("path")
+    return resent_files(files.where(fmt.isNotNull()), kind=fmt).select("path")
 
 
 def load_clean(
@@ -56,7 +56,9 @@ def load_clean(
     gives the same tables.
     """
     resent = resent_by_format(files).persist()
-    parsed = landing.parse_files(files.join(resent, "path", "left_anti")).persist()
+    # Once they are counted, Spark knows how few re-sent files there are, and need not shuffle all bodies to leave these out.
+    resent.count()
+    parsed = landing.parse_files(files, left_out=resent).persist()
     landed = landing.rows_from_parsed(parsed)
     incoming = latest_versions(log).withColumn("source_path", F.lit(None).cast("string")).select(*COLUMNS).unionByName(
         landed.select(*COLUMNS)).withColumn("reason", refusal())

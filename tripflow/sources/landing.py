@@ -272,8 +272,8 @@ def read_json_exports(files: DataFrame) -> DataFrame:
     return cells.select("source_path", *columns)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Every landing file with its verdict and parsed content, one row per file.
+def parse_files(files: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
+    """Every landing file with its verdict and parsed content, one row per file, without those whose ``path`` is in ``left_out``.
 
     Columns: ``path``, ``fmt``, ``reason`` (null when accepted), ``n_rows``
     (records it yields when accepted), ``json`` (its object texts) and ``csv``
@@ -283,7 +283,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     # the CSV record split, the second reads only their results.  The optimizer
     # keeps the two apart because the first one's results are used many times.
     fmt = file_format(F.col("path"))
-    scanned = spread(files).select(
+    files = spread(files)
+    if left_out is not None:
+        # Not before they are spread: Spark would run this join once more, only to tell the number of partitions.
+        files = files.join(left_out, "path", "left_anti")
+    scanned = files.select(
         "path",
         fmt.alias("fmt"),
         F.when(fmt == "json", _json_array(F.col("body"))).alias("elements"),
